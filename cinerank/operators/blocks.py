@@ -45,10 +45,10 @@ def _block_of(n_blocks: int):
     return F.pmod(F.xxhash64(F.col("id")), F.lit(n_blocks)).cast("int")
 
 
-def _matrix(pdf: pd.DataFrame) -> np.ndarray:
+def _matrix(pdf: pd.DataFrame, col: str = "vec") -> np.ndarray:
     if len(pdf) == 0:
         return np.zeros((0, 0))
-    return np.stack(pdf["vec"].to_numpy()).astype(np.float64, copy=False)
+    return np.stack(pdf[col].to_numpy()).astype(np.float64, copy=False)
 
 
 def similar_pairs_blocked(vectors: DataFrame, threshold: float = 0.6, block_rows: int = DEFAULT_BLOCK_ROWS,
@@ -69,8 +69,9 @@ def similar_pairs_blocked(vectors: DataFrame, threshold: float = 0.6, block_rows
     # left copies go to cells (b, j) for j >= b; right copies to cells (i, b) for i <= b
     left = blk.select(F.col("b").alias("bi"), F.explode(F.sequence(F.col("b"), F.lit(nb - 1))).alias("bj"),
                       "id", "vec")
+    # distinct names on the right side keep the two cogroup inputs' attributes apart
     right = blk.select(F.explode(F.sequence(F.lit(0), F.col("b"))).alias("bi"), F.col("b").alias("bj"),
-                       "id", "vec")
+                       F.col("id").alias("rid"), F.col("vec").alias("rvec"))
     single = precision == "single"
     margin = 1e-4 if single else 0.0
 
@@ -78,8 +79,8 @@ def similar_pairs_blocked(vectors: DataFrame, threshold: float = 0.6, block_rows
         out = []
         if len(lp) and len(rp):
             a_ids = lp["id"].to_numpy()
-            b_ids = rp["id"].to_numpy()
-            a, b = _matrix(lp), _matrix(rp)
+            b_ids = rp["rid"].to_numpy()
+            a, b = _matrix(lp), _matrix(rp, "rvec")
             diagonal = int(lp["bi"].iat[0]) == int(lp["bj"].iat[0])
             bt = (b.astype(np.float32) if single else b).T
             for s in range(0, len(a), _TILE_ROWS):
@@ -140,15 +141,16 @@ def top_k_blocked(users: DataFrame, items: DataFrame, k: int = 20, exclude: Data
                       F.pmod(F.xxhash64(F.col("ex_mid")), F.lit(ni)).cast("int").alias("bi"),
                       "id", F.lit(None).cast("array<double>").alias("vec"), "ex_mid"))
         left = left.unionByName(ex)
-    right = i.select(F.explode(F.sequence(F.lit(0), F.lit(nu - 1))).alias("bu"), "bi", "id", "vec")
+    right = i.select(F.explode(F.sequence(F.lit(0), F.lit(nu - 1))).alias("bu"), "bi",
+                     F.col("id").alias("rid"), F.col("vec").alias("rvec"))
 
     def score_cell(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
         out = []
         users_part = lp[lp["ex_mid"].isna()]
         if len(users_part) and len(rp):
             u_ids = users_part["id"].to_numpy()
-            i_ids = rp["id"].to_numpy()
-            a, b = _matrix(users_part), _matrix(rp)
+            i_ids = rp["rid"].to_numpy()
+            a, b = _matrix(users_part), _matrix(rp, "rvec")
             bt = b.T
             banned = lp[lp["ex_mid"].notna()]
             col_of = {int(m): j for j, m in enumerate(i_ids)}

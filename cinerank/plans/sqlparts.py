@@ -53,3 +53,14 @@ EVENTS_CTE = (
     f"events AS (SELECT seq, {trimmed('p', 1)}::BIGINT AS uid, {trimmed('p', 2)}::BIGINT AS mid, "
     f"{trimmed('p', 3)}::DOUBLE AS score, {trimmed('p', 4)}::BIGINT AS \"timestamp\" FROM mp_ok WHERE ok)"
 )
+
+# Ordered pairs of item_factors ids with cosine above 0.6: pairs(mid, rec_mid, score).
+COSINE_PAIRS_CTE = """
+v AS (SELECT id, features::DOUBLE[] AS f FROM item_factors
+      WHERE NOT list_bool_or(list_transform(features::DOUBLE[], lambda x: isnan(x)))),
+n AS (SELECT id, f, sqrt(list_sum(list_transform(f, lambda x: x * x))) AS nrm FROM v),
+nz AS (SELECT * FROM n WHERE nrm > 0),
+pairs AS (SELECT a.id AS mid, b.id AS rec_mid, list_dot_product(a.f, b.f) / (a.nrm * b.nrm) AS score
+          FROM nz a JOIN nz b ON a.id <> b.id
+          WHERE list_dot_product(a.f, b.f) / (a.nrm * b.nrm) > 0.6)
+"""
