@@ -62,6 +62,18 @@ def rmse(test: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> D
     return p.agg(F.sqrt(F.avg(err * err)).alias("rmse"), F.count(F.lit(1)).alias("rows"))
 
 
+def holdout_rmse(test: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
+    """(rmse, scored_rows, test_rows) in one pass: test rows are left-joined to the
+    factors, so rows with an untrained side are counted but not scored."""
+    u = user_factors.select(F.col("id").alias("uid"), as_doubles(F.col("features")).alias("_u"))
+    i = item_factors.select(F.col("id").alias("mid"), as_doubles(F.col("features")).alias("_i"))
+    p = (test.select("uid", "mid", "score").join(u, "uid", "left").join(i, "mid", "left")
+         .withColumn("prediction", dot(F.col("_u"), F.col("_i"))))
+    err = F.col("prediction") - F.col("score")
+    return p.agg(F.sqrt(F.avg(err * err)).alias("rmse"), F.count("prediction").alias("scored_rows"),
+                 F.count(F.lit(1)).alias("test_rows"))
+
+
 def split_ratings(ratings: DataFrame, weights: Sequence[float] = (0.8, 0.2),
                   seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
     """Row-level random holdout: (train, test).  Repeatable for a fixed seed and input."""
