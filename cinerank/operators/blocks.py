@@ -37,8 +37,13 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("vec", F.transform("vec", lambda x: x / n))
 
 
-def block_count(n_rows: int, block_rows: int) -> int:
-    return max(1, math.ceil(n_rows / block_rows))
+def block_count(n_rows: int, block_rows: int, at_least: int = 1) -> int:
+    """Blocks of at most ``block_rows`` rows, and at least ``at_least`` (capped by the row count)."""
+    return max(1, min(max(math.ceil(n_rows / block_rows), at_least), max(n_rows, 1)))
+
+
+def _parallelism(df: DataFrame) -> int:
+    return max(1, df.sparkSession.sparkContext.defaultParallelism)
 
 
 def _block_of(n_blocks: int):
@@ -64,7 +69,8 @@ def similar_pairs_blocked(vectors: DataFrame, threshold: float = 0.6, block_rows
     units = unit_vectors(vectors)
     if n_rows is None:
         n_rows = units.count()
-    nb = block_count(n_rows, block_rows)
+    # enough blocks that the nb * (nb + 1) / 2 cells keep every core busy
+    nb = block_count(n_rows, block_rows, math.ceil(math.sqrt(2 * _parallelism(vectors))))
     blk = units.withColumn("b", _block_of(nb))
     # left copies go to cells (b, j) for j >= b; right copies to cells (i, b) for i <= b
     left = blk.select(F.col("b").alias("bi"), F.explode(F.sequence(F.col("b"), F.lit(nb - 1))).alias("bj"),
@@ -130,7 +136,9 @@ def top_k_blocked(users: DataFrame, items: DataFrame, k: int = 20, exclude: Data
         n_users = users.count()
     if n_items is None:
         n_items = items.count()
-    nu, ni = block_count(n_users, block_rows), block_count(n_items, block_rows)
+    # users are split at least once per core: it adds cells without replicating users
+    nu = block_count(n_users, block_rows, _parallelism(users))
+    ni = block_count(n_items, block_rows)
     u = users.withColumn("bu", _block_of(nu))
     i = items.withColumn("bi", _block_of(ni))
     left = u.select("bu", F.explode(F.sequence(F.lit(0), F.lit(ni - 1))).alias("bi"), "id", "vec",

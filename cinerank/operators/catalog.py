@@ -33,7 +33,7 @@ def films_with_tags(films: DataFrame, tags: DataFrame, sep: str = "|") -> DataFr
 
 def untagged_films(films: DataFrame, tags: DataFrame) -> DataFrame:
     """Catalogue films that nobody tagged: (mid, name)."""
-    return distinct_films(films).select("mid", "name").join(tags.select("mid"), "mid", "left_anti")
+    return distinct_films(films, ["mid", "name"]).join(tags.select("mid").distinct(), "mid", "left_anti")
 
 
 def film_summary(films: DataFrame, ratings: DataFrame, tags: DataFrame, sep: str = "|") -> DataFrame:
@@ -41,7 +41,7 @@ def film_summary(films: DataFrame, ratings: DataFrame, tags: DataFrame, sep: str
     per_film = ratings.groupBy("mid").agg(
         F.count(F.lit(1)).alias("ratings"), F.countDistinct("uid").alias("raters"),
         F.avg("score").alias("avg_score"))
-    base = distinct_films(films).select("mid", "name")
+    base = distinct_films(films, ["mid", "name"])
     return (base.join(per_film, "mid", "left").join(item_tag_sets(tags, sep), "mid", "left")
             .select("mid", "name", F.coalesce("ratings", F.lit(0)).cast("bigint").alias("ratings"),
                     F.coalesce("raters", F.lit(0)).cast("bigint").alias("raters"), "avg_score", "tags"))

@@ -101,5 +101,8 @@ def user_top_recs(ratings: DataFrame, films: DataFrame, user_factors: DataFrame,
     users = vectors(user_factors.join(ratings.select(F.col("uid").alias("id")).distinct(), "id", "left_semi"))
     items = vectors(item_factors.join(films.select(F.col("mid").alias("id")), "id", "left_semi"))
     exclude = ratings.select("uid", "mid") if exclude_rated else None
-    top = top_k_blocked(users, items, k=k, exclude=exclude, min_score=0.0)
+    # factor-table sizes bound the candidate sets and size the blocks without
+    # evaluating the semi-joins twice
+    top = top_k_blocked(users, items, k=k, exclude=exclude, min_score=0.0,
+                        n_users=user_factors.count(), n_items=item_factors.count())
     return top.groupBy("uid").agg(sorted_recs(F.col("mid"), F.col("score")).alias("recs"))

@@ -3,14 +3,14 @@
 All aggregations are plain ``groupBy`` aggregates, so Spark combines partial
 results map-side before the shuffle: a film holding a tenth of all ratings costs
 one partial row per map task, not a hot reducer.  The genre labels are a fixed
-twenty-row literal, the only side these operators broadcast.
+twenty-entry literal array matched per film in a projection.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.time import year_month
@@ -24,8 +24,14 @@ GENRE_LABELS = (
 )
 
 
-def distinct_films(films: DataFrame) -> DataFrame:
-    """One catalogue row per mid; rows sharing a mid are identical copies."""
+def distinct_films(films: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One catalogue row per mid; rows sharing a mid are identical copies.
+
+    With ``columns`` (which must include ``mid``) only those are kept, and a hash
+    ``distinct`` over them does the work without sorting long text columns.
+    """
+    if columns:
+        return films.select(*columns).distinct()
     return films.dropDuplicates(["mid"])
 
 
@@ -55,22 +61,18 @@ def films_with_average(films: DataFrame, ratings: DataFrame) -> DataFrame:
     return distinct_films(films).join(average_scores(ratings), "mid")
 
 
-def genre_labels(spark: SparkSession, labels: Sequence[str] = GENRE_LABELS) -> DataFrame:
-    return spark.createDataFrame([(lbl,) for lbl in labels], "label string")
-
-
 def film_labels(films: DataFrame, labels: Sequence[str] = GENRE_LABELS) -> DataFrame:
-    """(mid, genres) for every label contained, ignoring case, in a film's genre string.
+    """(genres, mid) for every label contained, ignoring case, in a film's genre string.
 
     Substring matching is kept on purpose: ``Music`` matches ``Musical`` and ``Tv``
-    matches ``TV Movie``.  The label list is a fixed literal, so it is broadcast to
-    a nested-loop join that never shuffles the catalogue.
+    matches ``TV Movie``.  The label list is a literal array tested against each
+    film in one projection, so the match needs no join, broadcast or shuffle.
     """
-    spark = films.sparkSession
-    lab = F.broadcast(genre_labels(spark, labels))
-    f = distinct_films(films).select("mid", F.lower("genres").alias("_g")).filter(F.col("_g") != "")
-    return (f.join(lab, F.col("_g").contains(F.lower(F.col("label"))))
-            .select(F.col("label").alias("genres"), "mid"))
+    lowered = F.lower(F.col("genres"))
+    lab = F.array(*[F.lit(lbl) for lbl in labels])
+    matched = F.filter(lab, lambda lbl: lowered.contains(F.lower(lbl)))
+    return (distinct_films(films, ["mid", "genres"]).filter(F.col("genres").isNotNull() & (F.col("genres") != ""))
+            .select(F.explode(matched).alias("genres"), "mid"))
 
 
 def genre_members(films: DataFrame, ratings: DataFrame, labels: Sequence[str] = GENRE_LABELS) -> DataFrame:
