@@ -1,4 +1,4 @@
-"""Brute-force reference of the 32-bit Murmur3 string hash (seed 42, bytewise tail)."""
+"""Brute-force re-computation of the 32-bit Murmur3 string hash (seed 42, bytewise tail)."""
 
 M = 0xFFFFFFFF
 
