@@ -51,6 +51,14 @@ def monthly_rating_counts(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")).select("mid", "count", "yearmonth"))
 
 
+def month_cells(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
+    """(yearmonth, mid, count, score_sum): the rating log reduced to one row per film and month,
+    from which counts, monthly counts and means all roll up."""
+    return (ratings.select(year_month(F.col("timestamp"), tz).alias("yearmonth"), "mid", "score")
+            .groupBy("yearmonth", "mid")
+            .agg(F.count(F.lit(1)).alias("count"), F.sum("score").alias("score_sum")))
+
+
 def average_scores(ratings: DataFrame) -> DataFrame:
     """Plain mean score per film, no minimum count: (mid, avg)."""
     return ratings.groupBy("mid").agg(F.avg("score").alias("avg"))

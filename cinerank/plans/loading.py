@@ -124,8 +124,7 @@ def run_store_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ratings = Tables(spark, tables_dir).film_ratings
     path = store_path(spark, "film_ratings_snapshot")
-    n = max(1, spark.sparkContext.defaultParallelism)
-    clustered = ratings.repartitionByRange(n, "uid", "mid")
+    clustered = ratings.repartitionByRange("uid", "mid")
     write_table(clustered, path, sort_by=["uid", "mid"])
     return read_table(spark, path, RATINGS)
 
@@ -164,23 +163,23 @@ def append_ratings(spark: SparkSession, ratings_path: str, rows: DataFrame, deli
     partition overwrite, so re-running a delivery replaces its own rows and
     appends nothing; other deliveries are untouched.
     """
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (rows.select("uid", "mid", "score", "timestamp").withColumn("delivery", F.lit(delivery))
-         .sortWithinPartitions("uid", "mid")
-         .write.mode("overwrite").partitionBy("delivery").parquet(ratings_path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (rows.select("uid", "mid", "score", "timestamp").withColumn("delivery", F.lit(delivery))
+     .sortWithinPartitions("uid", "mid")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("delivery").parquet(ratings_path))
 
 
 def run_append_rating_delivery(spark: SparkSession, tables_dir: str, delivery: str = "rating_lines") -> DataFrame:
-    """Stored ratings plus the valid delivered ones, idempotent per delivery."""
+    """Stored ratings plus the valid delivered ones, idempotent per delivery.
+
+    Only the delivery is written: the appended log is the stored table plus the
+    delivery partitions of ``rating_deliveries``, so an append never copies the
+    stored log.
+    """
     t = Tables(spark, tables_dir)
-    path = store_path(spark, "ratings_log")
-    append_ratings(spark, path, t.film_ratings, "stored")
+    path = store_path(spark, "rating_deliveries")
     append_ratings(spark, path, delimited.parse_rating_lines(t.rating_lines), delivery)
-    return read_table(spark, path, RATINGS)
+    return t.film_ratings.unionByName(read_table(spark, path, RATINGS))
 
 
 APPEND_RATING_DELIVERY_SQL = f"""

@@ -107,16 +107,22 @@ def run_statistics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The statistics job: publishes rating_counts, monthly_rating_counts,
     average_scores and genre_top_items, and returns the genre lists.
 
-    The rating log is scanned once per published table; each scan reads only the
-    columns its aggregate needs.
+    The rating log is scanned once: it is reduced to per (month, film) counts and
+    score sums, stored, and the three statistics are rolled up from that much
+    smaller table.  Score sums of half-step scores are exact, so the means equal
+    a direct average.
     """
     t = Tables(spark, tables_dir)
     ratings, films = t.film_ratings, t.films
-    publish(spark, stats.rating_counts(ratings), store_path(spark, "rating_counts"), sort_by=["mid"])
-    publish(spark, stats.monthly_rating_counts(ratings), store_path(spark, "monthly_rating_counts"),
+    cells = publish(spark, stats.month_cells(ratings), store_path(spark, "rating_month_cells"),
+                    sort_by=["yearmonth", "mid"])
+    publish(spark, cells.select("mid", "count", "yearmonth"), store_path(spark, "monthly_rating_counts"),
             sort_by=["yearmonth", "mid"])
-    averages = publish(spark, stats.average_scores(ratings), store_path(spark, "average_scores"),
-                       sort_by=["mid"])
+    per_film = cells.groupBy("mid").agg(F.sum("count").alias("count"), F.sum("score_sum").alias("score_sum"))
+    per_film = publish(spark, per_film, store_path(spark, "film_rating_totals"), sort_by=["mid"])
+    publish(spark, per_film.select("mid", "count"), store_path(spark, "rating_counts"), sort_by=["mid"])
+    averages = publish(spark, per_film.select("mid", (F.col("score_sum") / F.col("count")).alias("avg")),
+                       store_path(spark, "average_scores"), sort_by=["mid"])
     members = stats.film_labels(films).join(averages, "mid")
     ranked = top_k_per_key(members, "genres", "avg", "mid", 10)
     lists = ranked.groupBy("genres").agg(sorted_recs(F.col("mid"), F.col("avg")).alias("recs"))
