@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,25 +109,25 @@ def run_statistics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     average_scores and genre_top_items, and returns the genre lists.
 
     The rating log is scanned once: it is reduced to per (month, film) counts and
-    score sums, stored, and the three statistics are rolled up from that much
-    smaller table.  Score sums of half-step scores are exact, so the means equal
-    a direct average.
+    score sums, kept in memory and on disk (a lost block is recomputed from the
+    scan), and the three statistics are rolled up from that much smaller table.
+    Score sums of half-step scores are exact, so the means equal a direct average.
     """
     t = Tables(spark, tables_dir)
     ratings, films = t.film_ratings, t.films
-    cells = publish(spark, stats.month_cells(ratings), store_path(spark, "rating_month_cells"),
-                    sort_by=["yearmonth", "mid"])
+    cells = stats.month_cells(ratings).persist(StorageLevel.MEMORY_AND_DISK)
     publish(spark, cells.select("mid", "count", "yearmonth"), store_path(spark, "monthly_rating_counts"),
             sort_by=["yearmonth", "mid"])
     per_film = cells.groupBy("mid").agg(F.sum("count").alias("count"), F.sum("score_sum").alias("score_sum"))
-    per_film = publish(spark, per_film, store_path(spark, "film_rating_totals"), sort_by=["mid"])
     publish(spark, per_film.select("mid", "count"), store_path(spark, "rating_counts"), sort_by=["mid"])
     averages = publish(spark, per_film.select("mid", (F.col("score_sum") / F.col("count")).alias("avg")),
                        store_path(spark, "average_scores"), sort_by=["mid"])
     members = stats.film_labels(films).join(averages, "mid")
     ranked = top_k_per_key(members, "genres", "avg", "mid", 10)
     lists = ranked.groupBy("genres").agg(sorted_recs(F.col("mid"), F.col("avg")).alias("recs"))
-    return publish(spark, lists, store_path(spark, "genre_top_items"), sort_by=["genres"])
+    out = publish(spark, lists, store_path(spark, "genre_top_items"), sort_by=["genres"])
+    cells.unpersist()
+    return out
 
 
 STATISTICS_JOB_SQL = f"""

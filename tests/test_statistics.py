@@ -39,3 +39,20 @@ def test_ordered_outputs(spark, sf001):
     con = duck(sf001)
     assert_same_rows(st.run_rating_counts(spark, sf001), con, st.RATING_COUNTS_SQL, ordered=True)
     assert_same_rows(st.run_monthly_rating_counts(spark, sf001), con, st.MONTHLY_RATING_COUNTS_SQL, ordered=True)
+
+
+def test_month_is_zone_safe(spark):
+    from pyspark.sql import functions as F
+    from cinerank.functions.time import year_month
+
+    df = spark.createDataFrame([(1454284799,), (1454284800,), (-1,), (0,)], "ts bigint")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ["UTC", "America/Los_Angeles", "Asia/Shanghai"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [r[0] for r in df.select(year_month(F.col("ts"))).collect()]
+            assert got == [201601, 201602, 196912, 197001]
+            shanghai = [r[0] for r in df.select(year_month(F.col("ts"), "Asia/Shanghai")).collect()]
+            assert shanghai == [201602, 201602, 197001, 197001]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
