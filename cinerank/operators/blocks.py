@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.vectors import as_doubles, has_nan, norm
+from cinerank.ship import ship_to_workers
 
 DEFAULT_BLOCK_ROWS = 8192
 _TILE_ROWS = 512
@@ -66,6 +67,7 @@ def similar_pairs_blocked(vectors: DataFrame, threshold: float = 0.6, block_rows
     in float32 and survivors near the threshold are kept with a small margin, then
     rescored exactly in double, which trades a few borderline pairs for speed.
     """
+    ship_to_workers(vectors.sparkSession)
     units = unit_vectors(vectors)
     if n_rows is None:
         n_rows = units.count()
@@ -132,6 +134,7 @@ def top_k_blocked(users: DataFrame, items: DataFrame, k: int = 20, exclude: Data
     """
     from cinerank.operators.lists import top_k_per_key
 
+    ship_to_workers(users.sparkSession)
     if n_users is None:
         n_users = users.count()
     if n_items is None:

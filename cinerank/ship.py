@@ -1,9 +1,10 @@
 """Making the package importable by Python workers.
 
 Grouped-map Pandas functions run in Python workers that import this package.
-On a cluster the package is installed on the executors or shipped with
-``spark-submit --py-files``; for an interactive session ``ship_to_workers``
-zips the package and adds it with ``SparkContext.addPyFile``.
+Before building such a plan the library calls ``ship_to_workers``, which zips
+the package once per application and adds it with ``SparkContext.addPyFile``,
+so workers import the same code as the driver whether or not the package is
+installed on the executors.
 """
 
 from __future__ import annotations
