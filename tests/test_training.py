@@ -135,3 +135,17 @@ def test_model_quality(spark, sf001):
     r = training.run_als_holdout_rmse(spark, sf001).first()
     assert r.rmse > 0 and math.isfinite(r.rmse)
     assert r.rmse < ratings.agg(F.stddev_pop("score")).first()[0]
+
+
+def test_offline_model_quality(spark, sf001):
+    from cinerank.session import store_path
+    from cinerank.sources.tables import Tables, read_table
+
+    training.run_offline_recommendation_job(spark, sf001)
+    users = read_table(spark, store_path(spark, "offline/user_factors"))
+    items = read_table(spark, store_path(spark, "offline/item_factors"))
+    ratings = Tables(spark, sf001).film_ratings
+    busy = ratings.groupBy("mid").count().filter("count >= 20").select("mid")
+    rows = ratings.join(busy, "mid")
+    mse = cf.rmse(rows, users, items).first()["rmse"] ** 2
+    assert mse < rows.agg(F.var_pop("score")).first()[0]
