@@ -32,9 +32,30 @@ def test_zero_and_parallel_vectors(spark):
 def test_blocking_does_not_change_pairs(spark, sf001):
     from cinerank.sources.tables import Tables
     v = clean_vectors(Tables(spark, sf001).item_factors)
-    one = sorted((r.mid, r.rec_mid) for r in similar_pairs_blocked(v, 0.6).collect())
-    many = sorted((r.mid, r.rec_mid) for r in similar_pairs_blocked(v, 0.6, block_rows=37).collect())
-    assert one == many and len(one) > 0
+    broadcast = sorted((r.mid, r.rec_mid) for r in similar_pairs_blocked(v, 0.6).collect())
+    one = sorted((r.mid, r.rec_mid) for r in similar_pairs_blocked(v, 0.6, broadcast_bytes=0).collect())
+    many = sorted((r.mid, r.rec_mid) for r in
+                  similar_pairs_blocked(v, 0.6, block_rows=37, broadcast_bytes=0).collect())
+    assert broadcast == one == many and len(one) > 0
+
+
+@pytest.mark.parametrize("exclude_rated", [False, True])
+def test_top_k_paths_agree(spark, sf001, exclude_rated):
+    from cinerank.operators import cf
+    from cinerank.operators.blocks import top_k_blocked
+    from cinerank.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    users, items = cf.vectors(t.user_factors), cf.vectors(t.item_factors)
+    ex = t.film_ratings.select("uid", "mid") if exclude_rated else None
+
+    def run(**kw):
+        df = top_k_blocked(users, items, k=20, exclude=ex, **kw)
+        return sorted((r.uid, r.mid, round(r.score, 9), r.rank) for r in df.collect())
+
+    via_broadcast = run()
+    assert via_broadcast == run(broadcast_bytes=0) == run(broadcast_bytes=0, block_rows=101)
+    assert len(via_broadcast) > 0
 
 
 def test_approx_pairs_recall(spark, sf001):
