@@ -83,3 +83,18 @@ def test_export_replaces_corpus(spark, sf001, sf0001):
     assert small.count() == small.select("mid").distinct().count()
     con = duck(sf0001)
     assert small.count() == con.execute("SELECT count(DISTINCT mid) FROM films").fetchone()[0]
+
+
+def test_raw_text_delivery(spark, tmp_path):
+    # a made-up delivery file: CRLF endings, a padded line, a short line, a re-delivered film
+    path = tmp_path / "movies.txt"
+    path.write_bytes(b"7^Harbor Lights^A ferry pilot goes home.^98 minutes^May 2, 2003^2002^English^Drama|Romance^A. Lee|B. Roy^C. Diaz\r\n"
+                     b" 12 ^Short^x^1^2^3\r\n"
+                     b"7^Harbor Lights (restored)^^98 minutes^May 2, 2003^2002^English^Drama^A. Lee^\r\n"
+                     b"\r\n")
+    lines = delimited.read_lines(spark, str(path))
+    films = delimited.parse_film_lines(lines)
+    latest = delimited.latest_per_key(films, "mid", "line_no").collect()
+    assert [(r.mid, r.name, r.director, r.genres) for r in latest] == [(7, "Harbor Lights (restored)", "", "Drama")]
+    bad = delimited.rejected_lines(lines, lines.limit(0), lines.limit(0)).collect()
+    assert sorted(r.value for r in bad) == ["\r", " 12 ^Short^x^1^2^3\r"]
