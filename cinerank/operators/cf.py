@@ -15,22 +15,30 @@ from pyspark.sql import functions as F
 from cinerank.functions.vectors import as_doubles, dot
 from cinerank.operators.blocks import top_k_blocked
 from cinerank.operators.lists import sorted_recs
+from cinerank.session import checkpoint_dir
 
 DEFAULT_SEED = 20170601
 
 
 def train_als(ratings: DataFrame, rank: int = 50, iterations: int = 5, reg: float = 0.01,
-              seed: int = DEFAULT_SEED, checkpoint_interval: int = 10) -> ALSModel:
+              seed: int = DEFAULT_SEED, checkpoint_interval: int = 10, blocks: int | None = None) -> ALSModel:
     """Explicit-feedback ALS on every rating row (repeats included).
 
-    ALS partitions users and items into blocks and exchanges factors between them
-    each iteration; with a checkpoint folder set on the context, long lineages are
-    cut every ``checkpoint_interval`` iterations so a lost executor does not
-    recompute from the start.  Ids must fit 32-bit integers, as ALS requires.
+    ALS partitions users and items into ``blocks`` blocks each (by default one per
+    core of the cluster, at least 10) and exchanges factors between them each
+    iteration.  Intermediate factors are persisted in memory and on disk, so a
+    lost executor's blocks are recomputed from lineage; longer runs checkpoint
+    the lineage into the shared checkpoint folder every ``checkpoint_interval``
+    iterations.  Ids must fit 32-bit integers, as ALS requires; a
+    larger id fails the cast instead of wrapping.
     """
+    spark = ratings.sparkSession
+    checkpoint_dir(spark)
+    if blocks is None:
+        blocks = max(10, spark.sparkContext.defaultParallelism)
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, seed=seed, userCol="uid", itemCol="mid",
               ratingCol="score", coldStartStrategy="drop", nonnegative=False, implicitPrefs=False,
-              checkpointInterval=checkpoint_interval)
+              checkpointInterval=checkpoint_interval, numUserBlocks=blocks, numItemBlocks=blocks)
     return als.fit(ratings.select(F.col("uid").cast("int"), F.col("mid").cast("int"), "score"))
 
 
