@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters U+0000 to U+0020 at either end of a field: blanks, tabs, CR, LF and other controls.
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Characters U+0000 to U+0020, stripped from both ends of a field: blanks, tabs, CR, LF and other controls.
+_CONTROLS = "".join(chr(i) for i in range(0x21))
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def trim_controls(col: Column) -> Column:
-    """Strip characters U+0000 to U+0020 from both ends; inner text is untouched."""
-    return F.regexp_replace(col, _EDGE_CONTROLS, "")
+    """Strip characters U+0000 to U+0020 from both ends; inner text is untouched.
+
+    ``btrim`` with a character set is a plain scan, much cheaper than a regex.
+    """
+    return F.btrim(col, F.lit(_CONTROLS))
 
 
 def parse_long(col: Column) -> Column:
