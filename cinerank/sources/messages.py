@@ -29,28 +29,27 @@ def extract_rating_messages(logs: DataFrame, marker: str = RATING_MARKER) -> Dat
             .select("seq", rating_payload(F.col("value"), marker).alias("message")))
 
 
-def _payload_parts(message: Column) -> Column:
-    return F.split(message, "\\|", -1)
-
-
-def _payload_valid(p: Column) -> Column:
-    return ((F.size(p) >= 4) & parse_long(field(p, 0)).isNotNull() & parse_long(field(p, 1)).isNotNull()
-            & parse_decimal(field(p, 2)).isNotNull() & parse_long(field(p, 3)).isNotNull())
+def _typed_payloads(messages: DataFrame) -> DataFrame:
+    """(seq, message) with the payload's fields typed once and ``_ok`` saying whether it parses."""
+    p = F.split(F.col("message"), "\\|", -1)
+    df = messages.select("seq", "message", p.alias("_p"))
+    q = F.col("_p")
+    typed = df.select("seq", "message", F.size(q).alias("_n"), parse_long(field(q, 0)).alias("uid"),
+                      parse_long(field(q, 1)).alias("mid"), parse_decimal(field(q, 2)).alias("score"),
+                      parse_long(field(q, 3)).alias("timestamp"))
+    ok = ((F.col("_n") >= 4) & F.col("uid").isNotNull() & F.col("mid").isNotNull()
+          & F.col("score").isNotNull() & F.col("timestamp").isNotNull())
+    return typed.withColumn("_ok", ok)
 
 
 def parse_rating_events(messages: DataFrame) -> DataFrame:
     """(seq, message) -> typed events (seq, uid, mid, score, timestamp); bad payloads dropped."""
-    p = _payload_parts(F.col("message"))
-    return (messages.select("seq", p.alias("_p")).filter(_payload_valid(F.col("_p")))
-            .select("seq", parse_long(field(F.col("_p"), 0)).alias("uid"),
-                    parse_long(field(F.col("_p"), 1)).alias("mid"),
-                    parse_decimal(field(F.col("_p"), 2)).alias("score"),
-                    parse_long(field(F.col("_p"), 3)).alias("timestamp")))
+    return _typed_payloads(messages).filter("_ok").select("seq", "uid", "mid", "score", "timestamp")
 
 
 def bad_rating_messages(messages: DataFrame) -> DataFrame:
     """(seq, message) rows whose payload does not parse into an event."""
-    return messages.filter(~_payload_valid(_payload_parts(F.col("message"))))
+    return _typed_payloads(messages).filter(~F.col("_ok")).select("seq", "message")
 
 
 def rating_events(logs: DataFrame, marker: str = RATING_MARKER) -> DataFrame:
