@@ -3,7 +3,6 @@ from pyspark.errors import PySparkException
 
 from cinerank.plans import loading as ld
 from cinerank.plans import log_events as le
-from cinerank.session import store_path
 from cinerank.sources import delimited, messages
 from tests.compare import assert_same_rows, duck
 
