@@ -46,7 +46,7 @@ def run_rejected_delivery_lines(spark: SparkSession, tables_dir: str) -> DataFra
     """Quarantine of unparsable delivered lines, written next to the loaded tables."""
     t = Tables(spark, tables_dir)
     bad = delimited.rejected_lines(t.film_lines, t.rating_lines, t.tag_lines)
-    return publish(spark, bad, store_path(spark, "rejected_lines"), sort_by=["file", "line_no"])
+    return publish(spark, bad, store_path(spark, "load/rejected_lines"), sort_by=["file", "line_no"])
 
 
 REJECTED_DELIVERY_LINES_SQL = f"""
