@@ -14,8 +14,12 @@ from cinerank.functions.time import year_month
 from cinerank.sources.tables import Tables
 
 
-def approx_raters_per_film(ratings: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """(mid, raters): estimated distinct users per film."""
+def approx_raters_per_film(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """(mid, raters): estimated distinct users per film.
+
+    A relative standard deviation of 1% keeps a 5% error bound five deviations
+    away, with a sketch of about 12 KB per film.
+    """
     return ratings.groupBy("mid").agg(F.approx_count_distinct("uid", rsd).cast("double").alias("raters"))
 
 
@@ -36,8 +40,12 @@ def popular_films(ratings: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.filter(F.col("count") >= F.lit(share * n))
 
 
-def approx_monthly_raters(ratings: DataFrame, rsd: float = 0.01, tz: str = "UTC") -> DataFrame:
-    """(yearmonth, raters): estimated distinct users per calendar month."""
+def approx_monthly_raters(ratings: DataFrame, rsd: float = 0.005, tz: str = "UTC") -> DataFrame:
+    """(yearmonth, raters): estimated distinct users per calendar month.
+
+    There are few months, so a larger sketch (0.5% deviation) is cheap and keeps
+    a 2% bound four deviations away.
+    """
     return (ratings.select(year_month(F.col("timestamp"), tz).alias("yearmonth"), "uid")
             .groupBy("yearmonth").agg(F.approx_count_distinct("uid", rsd).cast("double").alias("raters")))
 
