@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,14 +74,20 @@ def run_data_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     each film and the tags delivered for it.  Returns the exported documents.
     """
     t = Tables(spark, tables_dir)
-    film_rows = delimited.parse_film_lines(t.film_lines)
-    rating_rows = delimited.parse_rating_lines(t.rating_lines)
-    tag_rows = delimited.parse_tag_lines(t.tag_lines)
-    write_table(film_rows, store_path(spark, "load/films"), sort_by=["mid"])
-    write_table(rating_rows.drop("line_no"), store_path(spark, "load/ratings"), sort_by=["uid", "mid"])
-    write_table(tag_rows.drop("line_no"), store_path(spark, "load/tags"), sort_by=["mid"])
-    write_table(delimited.rejected_lines(t.film_lines, t.rating_lines, t.tag_lines),
-                store_path(spark, "load/rejected_lines"), sort_by=["file", "line_no"])
+    # each file is read and typed once; valid rows and the quarantine come from the same pass
+    typed = {kind: delimited.typed_lines(lines, kind).persist(StorageLevel.MEMORY_AND_DISK)
+             for kind, lines in [("film", t.film_lines), ("rating", t.rating_lines), ("tag", t.tag_lines)]}
+    write_table(delimited.valid_rows(typed["film"], "film"), store_path(spark, "load/films"), sort_by=["mid"])
+    write_table(delimited.valid_rows(typed["rating"], "rating").drop("line_no"), store_path(spark, "load/ratings"),
+                sort_by=["uid", "mid"])
+    write_table(delimited.valid_rows(typed["tag"], "tag").drop("line_no"), store_path(spark, "load/tags"),
+                sort_by=["mid"])
+    rejected = (delimited.bad_rows(typed["film"], "film_lines")
+                .unionByName(delimited.bad_rows(typed["rating"], "rating_lines"))
+                .unionByName(delimited.bad_rows(typed["tag"], "tag_lines")))
+    write_table(rejected, store_path(spark, "load/rejected_lines"), sort_by=["file", "line_no"])
+    for df in typed.values():
+        df.unpersist()
     films = read_table(spark, store_path(spark, "load/films"))
     tags = read_table(spark, store_path(spark, "load/tags"), TAGS)
     latest = delimited.latest_per_key(films, "mid", "line_no").select(*FILM_COLUMNS)
