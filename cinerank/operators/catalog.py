@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinerank.operators.lists import top_k_per_key
 from cinerank.operators.stats import distinct_films
 
 
@@ -56,3 +57,14 @@ def tag_popularity(tags: DataFrame, casefold: bool = False) -> DataFrame:
     t = tags.select(F.lower("tag").alias("tag") if casefold else F.col("tag"), "mid", "uid")
     return t.groupBy("tag").agg(F.count(F.lit(1)).alias("uses"), F.countDistinct("mid").alias("films"),
                                 F.countDistinct("uid").alias("users"))
+
+
+def top_tags_per_film(tags: DataFrame, k: int = 5) -> DataFrame:
+    """Each film's ``k`` most used tags, exact strings, ties by tag: (mid, rank, tag, uses).
+
+    Uses are counted per (mid, tag) with a partial aggregate first, so a tag given
+    to a film by many users reaches the ranking as one row.
+    """
+    uses = tags.groupBy("mid", "tag").agg(F.count(F.lit(1)).alias("uses"))
+    w = top_k_per_key(uses, "mid", "uses", "tag", k)
+    return w.select("mid", F.col("rank").cast("int"), "tag", "uses")

@@ -162,3 +162,8 @@ def orphan_ratings(ratings: DataFrame, films: DataFrame) -> DataFrame:
     per_film = ratings.groupBy("mid").agg(F.count(F.lit(1)).alias("ratings"),
                                           F.countDistinct("uid").alias("users"))
     return per_film.join(films.select("mid"), "mid", "left_anti")
+
+
+def score_histogram(ratings: DataFrame) -> DataFrame:
+    """Per film, how many ratings gave each score: (mid, score, count)."""
+    return ratings.groupBy("mid", "score").agg(F.count(F.lit(1)).alias("count"))

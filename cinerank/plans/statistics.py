@@ -298,3 +298,23 @@ TAG_POPULARITY_CASEFOLD_SQL = """
 SELECT lower(tag) AS tag, count(*) AS uses, count(DISTINCT mid) AS films, count(DISTINCT uid) AS users
 FROM film_tags GROUP BY lower(tag)
 """
+
+
+def run_score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many ratings each film received at each score."""
+    return stats.score_histogram(Tables(spark, tables_dir).film_ratings)
+
+
+SCORE_HISTOGRAM_SQL = "SELECT mid, score, count(*) AS count FROM film_ratings GROUP BY mid, score"
+
+
+def run_top_tags_per_film(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each film's five most used tags, ranked."""
+    return catalog.top_tags_per_film(Tables(spark, tables_dir).film_tags, k=5)
+
+
+TOP_TAGS_PER_FILM_SQL = """
+WITH u AS (SELECT mid, tag, count(*) AS uses FROM film_tags GROUP BY mid, tag),
+r AS (SELECT *, row_number() OVER (PARTITION BY mid ORDER BY uses DESC, tag COLLATE "binary") AS rank FROM u)
+SELECT mid, rank::INT AS rank, tag, uses FROM r WHERE rank <= 5
+"""

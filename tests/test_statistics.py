@@ -25,6 +25,8 @@ CASES = [
     (st.run_film_summary, st.FILM_SUMMARY_SQL),
     (st.run_tag_popularity, st.TAG_POPULARITY_SQL),
     (st.run_tag_popularity_casefold, st.TAG_POPULARITY_CASEFOLD_SQL),
+    (st.run_score_histogram, st.SCORE_HISTOGRAM_SQL),
+    (st.run_top_tags_per_film, st.TOP_TAGS_PER_FILM_SQL),
 ]
 
 
