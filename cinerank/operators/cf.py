@@ -114,3 +114,14 @@ def user_top_recs(ratings: DataFrame, films: DataFrame, user_factors: DataFrame,
     top = top_k_blocked(users, items, k=k, exclude=exclude, min_score=0.0,
                         n_users=user_factors.count(), n_items=item_factors.count())
     return top.groupBy("uid").agg(sorted_recs(F.col("mid"), F.col("score")).alias("recs"))
+
+
+def recs_genre_coverage(user_recs: DataFrame, films: DataFrame) -> DataFrame:
+    """Per user: how many films its list holds and how many genre labels they cover."""
+    from cinerank.operators.stats import film_labels
+
+    flat = user_recs.select("uid", F.explode("recs").alias("r")).select("uid", F.col("r.mid").alias("mid"))
+    sizes = user_recs.select("uid", F.size("recs").cast("bigint").alias("films"))
+    covered = flat.join(film_labels(films), "mid").groupBy("uid").agg(F.countDistinct("genres").alias("labels"))
+    return sizes.join(covered, "uid", "left").select("uid", "films",
+                                                     F.coalesce("labels", F.lit(0)).cast("bigint").alias("labels"))

@@ -1,4 +1,6 @@
-"""DuckDB expressions shared by the reference SQL of the parsing jobs."""
+"""DuckDB expressions shared by the reference SQL of the jobs."""
+
+from cinerank.operators.stats import GENRE_LABELS
 
 TRIM = "regexp_replace({x}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
 
@@ -64,3 +66,10 @@ pairs AS (SELECT a.id AS mid, b.id AS rec_mid, list_dot_product(a.f, b.f) / (a.n
           FROM nz a JOIN nz b ON a.id <> b.id
           WHERE list_dot_product(a.f, b.f) / (a.nrm * b.nrm) > 0.6)
 """
+
+# Genre labels matched by substring, ignoring case: film_labels(genres, mid).
+LABELS_CTE = (
+    "labels(label) AS (VALUES " + ", ".join(f"('{g}')" for g in GENRE_LABELS) + "),\n"
+    "f AS (SELECT DISTINCT mid, genres FROM films),\n"
+    "film_labels AS (SELECT label AS genres, f.mid FROM f JOIN labels ON contains(lower(f.genres), lower(label)))"
+)

@@ -12,6 +12,7 @@ CASES = [
     (fa.run_similar_pairs, fa.SIMILAR_PAIRS_SQL),
     (fa.run_similar_item_lists, fa.SIMILAR_ITEM_LISTS_SQL),
     (fa.run_similar_items_top20, fa.SIMILAR_ITEMS_TOP20_SQL),
+    (fa.run_user_recs_diversity, fa.USER_RECS_DIVERSITY_SQL),
 ]
 
 
