@@ -12,7 +12,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.functions.vectors import as_doubles, dot
+from cinerank.functions.vectors import as_doubles, dot, dot_unrolled
 from cinerank.operators.blocks import top_k_blocked
 from cinerank.operators.lists import sorted_recs
 from cinerank.session import checkpoint_dir
@@ -49,12 +49,31 @@ def factor_tables(model: ALSModel) -> tuple[DataFrame, DataFrame]:
     return conv(model.userFactors), conv(model.itemFactors)
 
 
+def _factor_dot(user_factors: DataFrame, item_factors: DataFrame):
+    """Dot product of the joined ``_u`` and ``_i`` vectors.
+
+    A model's vectors share one length; when both tables agree on it (read from
+    one row of each) the product is unrolled into plain code-generated
+    arithmetic, otherwise the generic array form is used.
+    """
+    lengths = set()
+    for df in (user_factors, item_factors):
+        row = df.select(F.size("features").alias("n")).first()
+        if row is not None:
+            lengths.add(int(row["n"]))
+    if len(lengths) == 1:
+        n = lengths.pop()
+        same = (F.size("_u") == n) & (F.size("_i") == n)
+        return F.when(same, dot_unrolled(F.col("_u"), F.col("_i"), n)).otherwise(dot(F.col("_u"), F.col("_i")))
+    return dot(F.col("_u"), F.col("_i"))
+
+
 def predict_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
     """Dot-product predictions for (uid, mid) pairs; pairs with an untrained side drop out."""
     u = user_factors.select(F.col("id").alias("uid"), as_doubles(F.col("features")).alias("_u"))
     i = item_factors.select(F.col("id").alias("mid"), as_doubles(F.col("features")).alias("_i"))
     return (pairs.join(u, "uid").join(i, "mid")
-            .withColumn("prediction", dot(F.col("_u"), F.col("_i"))).drop("_u", "_i"))
+            .withColumn("prediction", _factor_dot(user_factors, item_factors)).drop("_u", "_i"))
 
 
 def predict_rated_pairs(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
@@ -76,7 +95,7 @@ def holdout_rmse(test: DataFrame, user_factors: DataFrame, item_factors: DataFra
     u = user_factors.select(F.col("id").alias("uid"), as_doubles(F.col("features")).alias("_u"))
     i = item_factors.select(F.col("id").alias("mid"), as_doubles(F.col("features")).alias("_i"))
     p = (test.select("uid", "mid", "score").join(u, "uid", "left").join(i, "mid", "left")
-         .withColumn("prediction", dot(F.col("_u"), F.col("_i"))))
+         .withColumn("prediction", _factor_dot(user_factors, item_factors)))
     err = F.col("prediction") - F.col("score")
     return p.agg(F.sqrt(F.avg(err * err)).alias("rmse"), F.count("prediction").alias("scored_rows"),
                  F.count(F.lit(1)).alias("test_rows"))
