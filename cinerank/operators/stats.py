@@ -167,3 +167,19 @@ def orphan_ratings(ratings: DataFrame, films: DataFrame) -> DataFrame:
 def score_histogram(ratings: DataFrame) -> DataFrame:
     """Per film, how many ratings gave each score: (mid, score, count)."""
     return ratings.groupBy("mid", "score").agg(F.count(F.lit(1)).alias("count"))
+
+
+def film_rating_drift(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Per film and month: ratings, mean score, the mean of the film's previous rated
+    month and the change: (mid, yearmonth, ratings, avg, prev_avg, change).
+
+    Ratings are first reduced to one row per film and month; the window then runs
+    over a film's months only, so even the most rated film is a short partition.
+    """
+    from pyspark.sql import Window
+
+    cells = month_cells(ratings, tz).select(
+        "mid", "yearmonth", F.col("count").alias("ratings"), (F.col("score_sum") / F.col("count")).alias("avg"))
+    prev = F.lag("avg").over(Window.partitionBy("mid").orderBy("yearmonth"))
+    return (cells.withColumn("prev_avg", prev)
+            .withColumn("change", F.col("avg") - F.col("prev_avg")))

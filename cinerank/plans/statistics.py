@@ -318,3 +318,17 @@ WITH u AS (SELECT mid, tag, count(*) AS uses FROM film_tags GROUP BY mid, tag),
 r AS (SELECT *, row_number() OVER (PARTITION BY mid ORDER BY uses DESC, tag COLLATE "binary") AS rank FROM u)
 SELECT mid, rank::INT AS rank, tag, uses FROM r WHERE rank <= 5
 """
+
+
+def run_film_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-to-month change of each film's mean score."""
+    return stats.film_rating_drift(Tables(spark, tables_dir).film_ratings)
+
+
+FILM_RATING_DRIFT_SQL = f"""
+WITH c AS (SELECT mid, {_MONTH_SQL} AS yearmonth, count(*) AS ratings, avg(score) AS avg
+           FROM film_ratings GROUP BY ALL)
+SELECT mid, yearmonth, ratings, avg, lag(avg) OVER (PARTITION BY mid ORDER BY yearmonth) AS prev_avg,
+       avg - lag(avg) OVER (PARTITION BY mid ORDER BY yearmonth) AS change
+FROM c
+"""

@@ -27,6 +27,7 @@ CASES = [
     (st.run_tag_popularity_casefold, st.TAG_POPULARITY_CASEFOLD_SQL),
     (st.run_score_histogram, st.SCORE_HISTOGRAM_SQL),
     (st.run_top_tags_per_film, st.TOP_TAGS_PER_FILM_SQL),
+    (st.run_film_rating_drift, st.FILM_RATING_DRIFT_SQL),
 ]
 
 
