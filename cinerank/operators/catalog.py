@@ -68,3 +68,16 @@ def top_tags_per_film(tags: DataFrame, k: int = 5) -> DataFrame:
     uses = tags.groupBy("mid", "tag").agg(F.count(F.lit(1)).alias("uses"))
     w = top_k_per_key(uses, "mid", "uses", "tag", k)
     return w.select("mid", F.col("rank").cast("int"), "tag", "uses")
+
+
+def tag_trend(tags: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Per exact tag and calendar month of tagging: uses and distinct films.
+
+    (tag, yearmonth, uses, films); each (tag, month) is one group, so a popular
+    tag is spread over its months.
+    """
+    from cinerank.functions.time import year_month
+
+    return (tags.select("tag", year_month(F.col("timestamp"), tz).alias("yearmonth"), "mid")
+            .groupBy("tag", "yearmonth")
+            .agg(F.count(F.lit(1)).alias("uses"), F.countDistinct("mid").alias("films")))

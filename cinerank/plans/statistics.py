@@ -332,3 +332,14 @@ SELECT mid, yearmonth, ratings, avg, lag(avg) OVER (PARTITION BY mid ORDER BY ye
        avg - lag(avg) OVER (PARTITION BY mid ORDER BY yearmonth) AS change
 FROM c
 """
+
+
+def run_tag_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uses and distinct films of each tag per calendar month."""
+    return catalog.tag_trend(Tables(spark, tables_dir).film_tags)
+
+
+TAG_TREND_SQL = f"""
+SELECT tag, {_MONTH_SQL} AS yearmonth, count(*) AS uses, count(DISTINCT mid) AS films
+FROM film_tags GROUP BY ALL
+"""

@@ -28,6 +28,7 @@ CASES = [
     (st.run_score_histogram, st.SCORE_HISTOGRAM_SQL),
     (st.run_top_tags_per_film, st.TOP_TAGS_PER_FILM_SQL),
     (st.run_film_rating_drift, st.FILM_RATING_DRIFT_SQL),
+    (st.run_tag_trend, st.TAG_TREND_SQL),
 ]
 
 
