@@ -8,10 +8,11 @@ whose white space isn't single blanks or line ends between words go to the token
 from __future__ import annotations
 
 import os
+from itertools import islice
 
 import numpy as np
 
-MAX_WORDS = 400_000
+MAX_WORDS = 800_000
 _encoders: dict[tuple[str, bool], WordEncoder] = {}
 
 
@@ -54,8 +55,6 @@ class WordEncoder:
         return body if word[:2] == "\n\n" else word if word[0] == "\n" else " " + word
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > MAX_WORDS:
-            self.known.clear()
         seen = {w: self._as_text(w) for w in words}
         self.known.update((w, None) for w, s in seen.items() if s is None)
         usable = [w for w, s in seen.items() if s is not None]
@@ -69,8 +68,9 @@ class WordEncoder:
         split = [self._split(t) for t in texts]
         words = set().union(*split)
         new = words.difference(self.known)
-        if len(self.known) + len(new) > MAX_WORDS:
-            new = words
+        if len(self.known) + len(new) > MAX_WORDS:  # the words met first are the most common ones
+            self.known = dict(islice(self.known.items(), MAX_WORDS // 2))
+            new = words.difference(self.known)
         if new:
             self._learn(new)
         out = []
