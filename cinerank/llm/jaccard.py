@@ -62,7 +62,7 @@ def spread_bits(texts: DataFrame, least: tuple[int, ...], words: int = WORDS, bi
 
     The size doesn't depend on the data.  Where n-grams share a bit, each counts as the most frequent
     of them, which changes the order of n-grams and the work, but no result."""
-    cuts = min(12, max(4, int(np.ceil(np.log2(texts.rdd.getNumPartitions())))))
+    cuts = min(12, max(4, int(np.ceil(np.log2(max(1, texts.rdd.getNumPartitions()))))))
 
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames, 24_000_000):
