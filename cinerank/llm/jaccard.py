@@ -93,7 +93,7 @@ def _marked(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
 
 
 def _profile(grams: np.ndarray, shared: np.ndarray, frequent: np.ndarray, percent: int) -> tuple:
-    """A digest of the set, its band keys for finding near copies, and its prefix in the order of (frequent, hash):
+    """A digest of the set, its share of frequent n-grams, its band keys for finding near copies, and its prefix in the order of (frequent, hash):
     places and n-grams, without n-grams that no other document has."""
     from xxhash import xxh3_128_digest
 
@@ -105,7 +105,7 @@ def _profile(grams: np.ndarray, shared: np.ndarray, frequent: np.ndarray, percen
     length = len(grams) - -(-percent * len(grams) // 100) + 1
     prefix = np.concatenate([grams[~often][:length], grams[often][:length]])[:length]
     places = np.flatnonzero(_marked(shared, prefix))
-    return xxh3_128_digest(grams.tobytes()), keys.view(np.int64), places, prefix[places].view(np.int64)
+    return xxh3_128_digest(grams.tobytes()), float(often.mean()), keys.view(np.int64), places, prefix[places].view(np.int64)
 
 
 def _member_bits(ids: DataFrame, bits: int = 24) -> np.ndarray:
@@ -119,7 +119,7 @@ def _member_bits(ids: DataFrame, bits: int = 24) -> np.ndarray:
 
 
 def similar_pairs(texts: DataFrame, pairs: DataFrame, words: int = WORDS, percent: int = PERCENT,
-                  fragments: int = 8) -> DataFrame:
+                  fragments: int = 4) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``, distinct ids of ``texts``) that are at least ``percent`` similar.
 
     Each document's n-grams are dealt to fragments of the hash order; a pair's overlap is counted in
@@ -174,21 +174,24 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     def profile(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames):
             sets = [ngram_set(t, words) for t in frame["text"]]
-            rows = [(len(s), *(_profile(s, *tables.value, percent) if len(s) else [None] * 4)) for s in sets]
-            yield pd.DataFrame(rows, columns=["size", "digest", "bands", "places", "grams"]).assign(
+            rows = [(len(s), *(_profile(s, *tables.value, percent) if len(s) else [None] * 5)) for s in sets]
+            yield pd.DataFrame(rows, columns=["size", "digest", "frequent", "bands", "places", "grams"]).assign(
                 doc_id=frame["doc_id"].to_numpy())
 
     profiles = stored(texts.mapInPandas(
-        profile, f"size long, digest binary, bands array<long>, places array<long>, grams array<long>, doc_id {kind}"),
+        profile, f"size long, digest binary, frequent double, bands array<long>, places array<long>, grams array<long>, doc_id {kind}"),
         "ngram-profiles")
     some = profiles.filter("size > 0 and doc_id is not null")
     same = stored(some.groupBy("digest").agg(F.min("doc_id").alias("first")), "equal-sets")
     one_each = some.join(same, (some["digest"] == same["digest"]) & (some["doc_id"] == same["first"]), "left_semi")
-    one_each = stored(one_each.select("doc_id", "size", "bands", "places", "grams"), "distinct-sets")
-
-    bands = one_each.select("doc_id", F.explode("bands").alias("band"))
-    hubs = bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).filter("n > 1")
-    near = stored(bands.join(hubs, "band").filter("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct(), "near-pairs")
+    one_each = stored(one_each.select("doc_id", "size", "frequent", "bands", "places", "grams"), "distinct-sets")
+
+    # the hub of a band is a member with few n-grams of its own, to which most others are similar
+    bands = one_each.select("doc_id", "frequent", F.explode("bands").alias("band"))
+    hubs = bands.groupBy("band").agg(
+        F.max_by("doc_id", F.struct("frequent", F.xxhash64("doc_id", "band"))).alias("hub"), F.count("*").alias("n")).filter("n > 1")
+    near = stored(bands.join(hubs, "band").filter("hub != doc_id").select(
+        F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b")).distinct(), "near-pairs")
     links = stored(similar_pairs(texts, near, words, percent), "near-links")
     groups = connected_components(links)
 
