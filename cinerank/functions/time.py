@@ -21,10 +21,11 @@ def year_month(epoch_seconds: Column, tz: str = "UTC") -> Column:
     """``year * 100 + month`` of an epoch-second timestamp in zone ``tz``, as int.
 
     In UTC the calendar day is plain integer arithmetic on the epoch (a DATE
-    carries no zone), which is cheaper than building a timestamp.
+    carries no zone), which is cheaper than building a timestamp.  A day beyond
+    the calendar gives NULL.
     """
     if tz == "UTC":
-        t = F.date_from_unix_date(F.floor(epoch_seconds / 86400).cast("int"))
+        t = F.date_from_unix_date(F.floor(epoch_seconds / 86400).try_cast("int"))
     else:
         t = local_time(epoch_seconds, tz)
     return (F.year(t) * 100 + F.month(t)).cast("int")

@@ -22,9 +22,6 @@ from cinerank.functions.vectors import as_doubles, has_nan, norm
 from cinerank.ship import ship_to_workers
 
 DEFAULT_BLOCK_ROWS = 8192
-# A side whose dense matrix (rows x dims x 8 bytes) is at most this size is
-# broadcast to the tasks instead of being replicated to every block.
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _TILE_ROWS = 512
 
 
@@ -54,24 +51,6 @@ def _block_of(n_blocks: int):
     return F.pmod(F.xxhash64(F.col("id")), F.lit(n_blocks)).cast("int")
 
 
-def _dims(vectors: DataFrame) -> int:
-    first = vectors.select(F.size("vec").alias("d")).first()
-    return int(first["d"]) if first else 0
-
-
-def _broadcast_side(vectors: DataFrame, n_rows: int, limit_bytes: int):
-    """Broadcast (ids, matrix) of ``vectors`` when its dense size is proven below the limit, else None.
-
-    The size comes from the row count and the vector length, checked before
-    anything is collected.
-    """
-    if n_rows == 0 or n_rows * max(_dims(vectors), 1) * 8 > limit_bytes:
-        return None
-    pdf = vectors.select("id", "vec").toPandas()
-    ids = pdf["id"].to_numpy(dtype=np.int64)
-    return vectors.sparkSession.sparkContext.broadcast((ids, _matrix(pdf)))
-
-
 def _empty(columns: dict) -> pd.DataFrame:
     return pd.DataFrame({c: pd.Series([], dtype=t) for c, t in columns.items()})
 
@@ -83,8 +62,7 @@ def _matrix(pdf: pd.DataFrame, col: str = "vec") -> np.ndarray:
 
 
 def similar_pairs_blocked(vectors: DataFrame, threshold: float = 0.6, block_rows: int = DEFAULT_BLOCK_ROWS,
-                          n_rows: int | None = None, precision: str = "double",
-                          broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+                          n_rows: int | None = None, precision: str = "double") -> DataFrame:
     """All ordered pairs (mid, rec_mid, score) of different ids with cosine above ``threshold``.
 
     ``vectors`` is (id, vec) with non-zero finite vectors.  Each unordered pair is
@@ -99,10 +77,6 @@ def similar_pairs_blocked(vectors: DataFrame, threshold: float = 0.6, block_rows
         n_rows = units.count()
     single = precision == "single"
     margin = 1e-4 if single else 0.0
-    small = _broadcast_side(units, n_rows, broadcast_bytes)
-    if small is not None:
-        parts = max(_parallelism(units), math.ceil(n_rows / block_rows))
-        return _similar_pairs_broadcast(units.repartition(parts), small, threshold, single, margin)
     # enough blocks that the nb * (nb + 1) / 2 cells keep every core busy
     nb = block_count(n_rows, block_rows, math.ceil(math.sqrt(2 * _parallelism(vectors))))
     blk = units.withColumn("b", _block_of(nb))
@@ -139,6 +113,7 @@ def similar_pairs_blocked(vectors: DataFrame, threshold: float = 0.6, block_rows
                     r, c, sc = r[ok], c[ok], exact[ok]
                 else:
                     sc = sims[r, c]
+                sc = np.minimum(sc, 1.0)  # rounding can take parallel vectors above 1
                 x, y = ti[r], b_ids[c]
                 out.append(pd.DataFrame({"mid": np.concatenate([x, y]), "rec_mid": np.concatenate([y, x]),
                                          "score": np.concatenate([sc, sc]).astype(np.float64)}))
@@ -151,59 +126,21 @@ def similar_pairs_blocked(vectors: DataFrame, threshold: float = 0.6, block_rows
             .applyInPandas(score_cell, "mid bigint, rec_mid bigint, score double"))
 
 
-def _similar_pairs_broadcast(units: DataFrame, small, threshold: float, single: bool,
-                             margin: float) -> DataFrame:
-    """Pairs against a broadcast copy of all vectors; each partition scores its own rows.
-
-    A pair (a, b) is kept in a's task only when a < b and emitted in both
-    directions, so every pair appears once per direction without a shuffle.
-    """
-    cols = {"mid": "int64", "rec_mid": "int64", "score": "float64"}
-
-    def score_rows(batches):
-        b_ids, b = small.value
-        bt = (b.astype(np.float32) if single else b).T
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            a_ids = pdf["id"].to_numpy(dtype=np.int64)
-            a = _matrix(pdf)
-            for s in range(0, len(a), _TILE_ROWS):
-                tile = a[s:s + _TILE_ROWS]
-                ti = a_ids[s:s + _TILE_ROWS]
-                sims = (tile.astype(np.float32) if single else tile) @ bt
-                keep = (sims > threshold - margin) & (ti[:, None] < b_ids[None, :])
-                r, c = np.nonzero(keep)
-                if len(r) == 0:
-                    continue
-                if single:
-                    exact = np.einsum("ij,ij->i", tile[r], b[c])
-                    ok = exact > threshold
-                    r, c, sc = r[ok], c[ok], exact[ok]
-                else:
-                    sc = sims[r, c]
-                x, y = ti[r], b_ids[c]
-                yield pd.DataFrame({"mid": np.concatenate([x, y]), "rec_mid": np.concatenate([y, x]),
-                                    "score": np.concatenate([sc, sc]).astype(np.float64)})
-        yield _empty(cols)
-
-    return units.select("id", "vec").mapInPandas(score_rows, "mid bigint, rec_mid bigint, score double")
-
-
 def _top_k_cell(users_part: pd.DataFrame, banned: pd.DataFrame, i_ids: np.ndarray, b: np.ndarray, k: int,
                 min_score: float) -> list[pd.DataFrame]:
-    """Top-k of one block of users against item matrix ``b``, banned pairs masked."""
+    """Top-k of one block of users against item matrix ``b``, banned pairs masked; ties go to the smaller item id."""
     out = []
     if len(users_part) == 0 or len(i_ids) == 0:
         return out
     u_ids = users_part["id"].to_numpy(dtype=np.int64)
     a = _matrix(users_part)
-    bt = b.T
-    col_of = {int(m): j for j, m in enumerate(i_ids)}
-    row_of = {int(x): j for j, x in enumerate(u_ids)}
-    ban_r = np.array([row_of.get(int(x), -1) for x in banned["id"]], dtype=np.int64)
-    ban_c = np.array([col_of.get(int(m), -1) for m in banned["ex_mid"]], dtype=np.int64)
-    ok = (ban_r >= 0) & (ban_c >= 0)
+    by_user, by_item = np.argsort(u_ids), np.argsort(i_ids)
+    u_ids, a = u_ids[by_user], a[by_user]
+    i_ids, bt = i_ids[by_item], b[by_item].T
+    ban_u, ban_i = banned["id"].to_numpy(dtype=np.int64), banned["ex_mid"].to_numpy(dtype=np.int64)
+    ban_r = np.minimum(np.searchsorted(u_ids, ban_u), len(u_ids) - 1)
+    ban_c = np.minimum(np.searchsorted(i_ids, ban_i), len(i_ids) - 1)
+    ok = (u_ids[ban_r] == ban_u) & (i_ids[ban_c] == ban_i)
     ban_r, ban_c = ban_r[ok], ban_c[ok]
     kk = min(k, len(i_ids))
     for s in range(0, len(a), _TILE_ROWS):
@@ -211,22 +148,20 @@ def _top_k_cell(users_part: pd.DataFrame, banned: pd.DataFrame, i_ids: np.ndarra
         sel = (ban_r >= s) & (ban_r < s + _TILE_ROWS)
         sims[ban_r[sel] - s, ban_c[sel]] = -np.inf
         sims[~(sims > min_score)] = -np.inf
-        if kk < sims.shape[1]:
-            idx = np.argpartition(-sims, kk - 1, axis=1)[:, :kk]
-        else:
-            idx = np.tile(np.arange(sims.shape[1]), (sims.shape[0], 1))
-        vals = np.take_along_axis(sims, idx, axis=1)
-        r, c = np.nonzero(np.isfinite(vals))
+        least = np.partition(sims, -kk, axis=1)[:, -kk]
+        r, c = np.nonzero((sims >= least[:, None]) & np.isfinite(sims))  # by item id within each user
+        order = np.lexsort((c, -sims[r, c], r))
+        r, c = r[order], c[order]
+        place = np.arange(len(r)) - np.searchsorted(r, r)
+        r, c = r[place < kk], c[place < kk]
         if len(r):
-            out.append(pd.DataFrame({"uid": u_ids[s:s + _TILE_ROWS][r], "mid": i_ids[idx[r, c]],
-                                     "score": vals[r, c]}))
+            out.append(pd.DataFrame({"uid": u_ids[s:s + _TILE_ROWS][r], "mid": i_ids[c], "score": sims[r, c]}))
     return out
 
 
 def top_k_blocked(users: DataFrame, items: DataFrame, k: int = 20, exclude: DataFrame | None = None,
                   min_score: float = 0.0, block_rows: int = DEFAULT_BLOCK_ROWS,
-                  n_users: int | None = None, n_items: int | None = None,
-                  broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+                  n_users: int | None = None, n_items: int | None = None) -> DataFrame:
     """Per user, the ``k`` items with the highest dot product above ``min_score``.
 
     ``users`` and ``items`` are (id, vec).  ``exclude`` holds (uid, mid) pairs that
@@ -248,25 +183,6 @@ def top_k_blocked(users: DataFrame, items: DataFrame, k: int = 20, exclude: Data
     cols = {"uid": "int64", "mid": "int64", "score": "float64"}
     schema = "uid bigint, mid bigint, score double"
     u = users.withColumn("bu", _block_of(nu))
-    small = _broadcast_side(items, n_items, broadcast_bytes)
-    if small is not None:
-        # items are broadcast: users (and their banned pairs) are grouped by user
-        # block only, so nothing is replicated through the shuffle
-        grouped = u.select("bu", "id", "vec", F.lit(None).cast("bigint").alias("ex_mid"))
-        if exclude is not None:
-            ex = (exclude.select(F.col("uid").alias("id"), F.col("mid").alias("ex_mid")).distinct()
-                  .select(F.pmod(F.xxhash64(F.col("id")), F.lit(nu)).cast("int").alias("bu"), "id",
-                          F.lit(None).cast("array<double>").alias("vec"), "ex_mid"))
-            grouped = grouped.unionByName(ex)
-
-        def score_group(pdf: pd.DataFrame) -> pd.DataFrame:
-            i_ids, b = small.value
-            parts = _top_k_cell(pdf[pdf["ex_mid"].isna()], pdf[pdf["ex_mid"].notna()], i_ids, b, k, min_score)
-            return pd.concat(parts, ignore_index=True) if parts else _empty(cols)
-
-        partial = grouped.groupBy("bu").applyInPandas(score_group, schema)
-        return top_k_per_key(partial, "uid", "score", "mid", k)
-
     i = items.withColumn("bi", _block_of(ni))
     left = u.select("bu", F.explode(F.sequence(F.lit(0), F.lit(ni - 1))).alias("bi"), "id", "vec",
                     F.lit(None).cast("bigint").alias("ex_mid"))

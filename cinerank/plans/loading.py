@@ -163,30 +163,34 @@ SELECT *, 'stored' AS source FROM (SELECT DISTINCT * FROM films) WHERE mid NOT I
 """
 
 
-def append_ratings(spark: SparkSession, ratings_path: str, rows: DataFrame, delivery: str) -> None:
-    """Append ``rows`` to the rating table at ``ratings_path`` as delivery ``delivery``.
+def delivery_id(lines: DataFrame) -> str:
+    """An id made from the delivered lines themselves: the same file has the same id, another file another one."""
+    row = lines.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("line_no", "value")).alias("x"),
+                    F.bit_xor(F.xxhash64("value", "line_no")).alias("y")).first()
+    return f"d{row.n}-{(row.x or 0) & (2 ** 64 - 1):016x}{(row.y or 0) & (2 ** 64 - 1):016x}"
 
-    Each delivery owns one ``delivery=<id>`` partition and is written with dynamic
-    partition overwrite, so re-running a delivery replaces its own rows and
-    appends nothing; other deliveries are untouched.
+
+def append_ratings(spark: SparkSession, ratings_path: str, rows: DataFrame, delivery: str) -> DataFrame:
+    """Append ``rows`` to the rating table at ``ratings_path`` as delivery ``delivery``; returns its stored rows.
+
+    Each delivery owns the folder ``delivery=<id>``, written even when it has no valid row, so every
+    delivery is on record.  Re-running one replaces its own rows and appends nothing; others are untouched.
     """
-    (rows.select("uid", "mid", "score", "timestamp").withColumn("delivery", F.lit(delivery))
-     .sortWithinPartitions("uid", "mid")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("delivery").parquet(ratings_path))
+    path = f"{ratings_path}/delivery={delivery}"
+    rows.select("uid", "mid", "score", "timestamp").sortWithinPartitions("uid", "mid").write.mode("overwrite").parquet(path)
+    return read_table(spark, path, RATINGS)
 
 
-def run_append_rating_delivery(spark: SparkSession, tables_dir: str, delivery: str = "rating_lines") -> DataFrame:
+def run_append_rating_delivery(spark: SparkSession, tables_dir: str, delivery: str | None = None) -> DataFrame:
     """Stored ratings plus the valid delivered ones, idempotent per delivery.
 
-    Only the delivery is written: the appended log is the stored table plus the
-    delivery partitions of ``rating_deliveries``, so an append never copies the
-    stored log.
+    Only the delivery is written, beside the deliveries before it, so an append never copies the
+    stored log.  ``delivery`` names it; by default its content does.
     """
     t = Tables(spark, tables_dir)
-    path = store_path(spark, "rating_deliveries")
-    append_ratings(spark, path, delimited.parse_rating_lines(t.rating_lines), delivery)
-    return t.film_ratings.unionByName(read_table(spark, path, RATINGS))
+    rows = append_ratings(spark, store_path(spark, "rating_deliveries"), delimited.parse_rating_lines(t.rating_lines),
+                          delivery or delivery_id(t.rating_lines))
+    return t.film_ratings.unionByName(rows)
 
 
 APPEND_RATING_DELIVERY_SQL = f"""

@@ -33,11 +33,10 @@ def test_zero_and_parallel_vectors(spark):
 def test_blocking_does_not_change_pairs(spark, sf001):
     from cinerank.sources.tables import Tables
     v = clean_vectors(Tables(spark, sf001).item_factors)
-    broadcast = sorted((r.mid, r.rec_mid) for r in similar_pairs_blocked(v, 0.6).collect())
-    one = sorted((r.mid, r.rec_mid) for r in similar_pairs_blocked(v, 0.6, broadcast_bytes=0).collect())
+    one = sorted((r.mid, r.rec_mid) for r in similar_pairs_blocked(v, 0.6).collect())
     many = sorted((r.mid, r.rec_mid) for r in
-                  similar_pairs_blocked(v, 0.6, block_rows=37, broadcast_bytes=0).collect())
-    assert broadcast == one == many and len(one) > 0
+                  similar_pairs_blocked(v, 0.6, block_rows=37).collect())
+    assert one == many and len(one) > 0
 
 
 @pytest.mark.parametrize("exclude_rated", [False, True])
@@ -54,9 +53,27 @@ def test_top_k_paths_agree(spark, sf001, exclude_rated):
         df = top_k_blocked(users, items, k=20, exclude=ex, **kw)
         return sorted((r.uid, r.mid, round(r.score, 9), r.rank) for r in df.collect())
 
-    via_broadcast = run()
-    assert via_broadcast == run(broadcast_bytes=0) == run(broadcast_bytes=0, block_rows=101)
-    assert len(via_broadcast) > 0
+    whole = run()
+    assert whole == run(block_rows=101)
+    assert len(whole) > 0
+
+
+@pytest.mark.parametrize("block_rows", [8192, 13])
+def test_ties_go_to_smaller_ids_and_cosines_stay_within_one(spark, block_rows):
+    from cinerank.operators.blocks import top_k_blocked
+
+    vector = [0.1, 0.7, 0.3]
+    items = spark.createDataFrame([(i, vector) for i in range(160, 99, -1)], "id bigint, vec array<double>")
+    users = spark.createDataFrame([(u, [1.0, 1.0, float(u)]) for u in range(5)], "id bigint, vec array<double>")
+    banned = spark.createDataFrame([(2, 100), (2, 104), (9, 100)], "uid bigint, mid bigint")
+    got = {}
+    for r in top_k_blocked(users, items, 20, banned, block_rows=block_rows).collect():
+        got.setdefault(r.uid, []).append(r.mid)
+    assert {u: sorted(m) for u, m in got.items()} == {
+        u: [m for m in range(100, 123) if u != 2 or m not in (100, 104)][:20] for u in range(5)}
+    scaled = items.selectExpr("id", "transform(vec, x -> x * id / 7) AS vec")
+    scores = [r.score for r in similar_pairs_blocked(scaled, 0.6, block_rows=block_rows).collect()]
+    assert len(scores) == 61 * 60 and max(scores) <= 1
 
 
 def test_approx_pairs_recall(spark, sf001):

@@ -76,6 +76,18 @@ def test_append_is_idempotent(spark, sf001):
     assert first == again
 
 
+def test_deliveries_are_kept_apart(spark, tmp_path):
+    store = str(tmp_path / "deliveries")
+    days = [lines(spark, ["1,2,3.5,10", "1,3,4,11"]), lines(spark, ["1,2,3.5,12", "bad"]), lines(spark, ["", "x,y"])]
+    ids = [ld.delivery_id(day) for day in days]
+    assert len(set(ids)) == 3 and ld.delivery_id(days[0]) == ids[0]
+    for _ in range(2):
+        counts = [ld.append_ratings(spark, store, delimited.parse_rating_lines(day), i).count() for day, i in zip(days, ids)]
+        assert counts == [2, 1, 0]
+    stored = spark.read.parquet(store)
+    assert sorted(r.timestamp for r in stored.collect()) == [10, 11, 12]
+
+
 def test_export_replaces_corpus(spark, sf001, sf0001):
     ld.run_export_search_documents(spark, sf001)
     small = ld.run_export_search_documents(spark, sf0001)

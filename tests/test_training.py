@@ -149,3 +149,18 @@ def test_offline_model_quality(spark, sf001):
     rows = ratings.join(busy, "mid")
     mse = cf.rmse(rows, users, items).first()["rmse"] ** 2
     assert mse < rows.agg(F.var_pop("score")).first()[0]
+
+
+def test_chain_follows_the_log_with_learned_lists(spark, sf0001):
+    """Every event user has a list of at most 20 films that the user hasn't rated, best first."""
+    from cinerank.sources import messages
+    from cinerank.sources.tables import Tables
+
+    t = Tables(spark, sf0001)
+    users = {r.uid for r in messages.rating_events(t.app_log).select("uid").distinct().collect()}
+    rated = {(r.uid, r.mid) for r in t.film_ratings.collect()}
+    lists = {r.uid: r.recs for r in training.run_als_realtime_chain(spark, sf0001).collect()}
+    assert set(lists) == users
+    for uid, recs in lists.items():
+        assert len(recs) <= 20 and not any((uid, x.mid) in rated for x in recs)
+        assert [x.score for x in recs] == sorted((x.score for x in recs), reverse=True)
