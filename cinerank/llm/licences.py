@@ -36,22 +36,36 @@ NOTICES = [
 EQUIVALENT = [("licence", "license"), ("licenced", "licensed"), ("acknowledgement", "acknowledgment"),
               ("favour", "favor"), ("honour", "honor"), ("organisation", "organization"), ("merchantibility", "merchantability"),
               ("noncommercial", "non commercial"), ("sublicence", "sublicense"), ("whilst", "while"), ("wilful", "willful")]
-COPYRIGHT_LINE = r"(?im)^\W*(?:copyright|\(c\)|©)[^\n]*(?:\n|$)|^\W*all rights reserved\W*(?:\n|$)"
+OTHER_SPELLING = " (?:" + "|".join(other for other, _ in EQUIVALENT) + ") "
+COPYRIGHT_LINE = r"(?i)^\W*(?:copyright|\(c\)|©|all rights reserved\W*$)"
 
 
-def canonical(text: Column) -> Column:
-    """Lower-case words of ``text`` joined by single blanks, without copyright lines, in one spelling."""
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, "")), r"[^\p{L}\p{N}]+", " "),
-                     F.lit(" "))
+def _canonical_line(line: Column) -> Column:
+    lower = F.lower(line)  # in ASCII lines a plain character class, which is much faster, means the same
+    words = F.when(F.octet_length(line) == F.char_length(line), F.regexp_replace(lower, "[^a-z0-9]+", " ")).otherwise(
+        F.regexp_replace(lower, r"[^\p{L}\p{N}]+", " "))
+    plain = F.concat(F.lit(" "), words, F.lit(" "))
+    spelled = plain
     for other, one in EQUIVALENT:
-        words = F.replace(words, F.lit(f" {other} "), F.lit(f" {one} "))
-    return F.trim(words)
+        spelled = F.replace(spelled, F.lit(f" {other} "), F.lit(f" {one} "))
+    words = F.when(F.regexp_like(plain, F.lit(OTHER_SPELLING)), spelled).otherwise(plain)
+    return F.when(F.regexp_like(line, F.lit(COPYRIGHT_LINE)), "").otherwise(F.trim(words))
+
+
+def canonical_lines(text: Column) -> Column:
+    """Per line of ``text`` its lower-case words in one spelling, joined by single blanks; copyright lines are empty."""
+    return F.transform(F.split(text, "\n"), _canonical_line)
+
+
+def canonical(lines: Column) -> Column:
+    """The canonical form of a whole text from that of its lines."""
+    return F.array_join(F.filter(lines, lambda line: line != ""), " ")
 
 
 def known_digests(spark: SparkSession, texts: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """``licence`` and ``digest`` of each known text."""
     return spark.createDataFrame(texts, "licence string, text string").select(
-        "licence", F.sha2(canonical(F.col("text")), 256).alias("digest")).distinct()
+        "licence", F.sha2(canonical(canonical_lines(F.col("text"))), 256).alias("digest")).distinct()
 
 
 def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -62,11 +76,10 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     Null and empty texts match nothing.
     """
     known = known_digests(docs.sparkSession) if known is None else known
-    lines = F.split("text", "\n")
-    units = texts_of(docs).select("doc_id", F.posexplode(F.when(F.size(lines) > 1, F.concat(F.array("text"), lines))
-                                                         .otherwise(F.array("text"))).alias("pos", "unit"))
-    digests = units.select("doc_id", (F.col("pos") - 1).alias("line_no"), canonical(F.col("unit")).alias("unit")).filter(
-        "unit != ''").select("doc_id", "line_no", F.sha2("unit", 256).alias("digest"))
+    lines = texts_of(docs).select("doc_id", canonical_lines(F.col("text")).alias("lines"))
+    units = lines.select("doc_id", F.posexplode(F.concat(
+        F.array(canonical(F.col("lines"))), F.when(F.size("lines") > 1, F.col("lines")).otherwise(F.slice("lines", 1, 0)))).alias("pos", "unit"))
+    digests = units.filter("unit != ''").select("doc_id", (F.col("pos") - 1).alias("line_no"), F.sha2("unit", 256).alias("digest"))
     return digests.join(known, "digest").select("doc_id", "line_no", "licence", "digest")
 
 
