@@ -48,7 +48,7 @@ class WaveletMatrix:
             in_block = _ONES[full].reshape(-1, BLOCK // 8).sum(1, dtype=np.uint32)
             planes.append(plane.tobytes())
             counts.append(np.append(0, np.cumsum(in_block)).astype(np.uint32).tobytes())
-            values = np.concatenate([values[~ones], values[ones]])
+            values = np.concatenate([values.compress(~ones), values.compress(ones)])
         return cls(len(values), planes, counts)
 
     def _ones_before(self, level: int, at: int) -> int:
@@ -104,8 +104,8 @@ class WaveletMatrix:
         for k, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             ones = np.unpackbits(plane, count=self.length).view(bool)
             above = np.empty_like(out)
-            above[~ones] = out[:zeros]
-            above[ones] = out[zeros:] | np.uint32(1 << k)
+            above[np.flatnonzero(~ones)] = out[:zeros]
+            above[np.flatnonzero(ones)] = out[zeros:] | np.uint32(1 << k)
             out = above
         return out
 

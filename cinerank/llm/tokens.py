@@ -13,6 +13,7 @@ from itertools import islice
 import numpy as np
 
 MAX_WORDS = 800_000
+IRREGULAR = False
 _encoders: dict[tuple[str, bool], WordEncoder] = {}
 
 
@@ -36,7 +37,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.spaces_matter = spaces_matter
-        self.known: dict[str, bytes | None] = {}
+        self.known: dict[str, bytes | bool] = {}
 
     def _split(self, text: str) -> list[str]:
         if not self.spaces_matter:
@@ -56,7 +57,7 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> None:
         seen = {w: self._as_text(w) for w in words}
-        self.known.update((w, None) for w, s in seen.items() if s is None)
+        self.known.update((w, IRREGULAR) for w, s in seen.items() if s is None)
         usable = [w for w, s in seen.items() if s is not None]
         for k in range(0, len(usable), 20_000):
             part = usable[k:k + 20_000]
@@ -65,20 +66,19 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        split = [self._split(t) for t in texts]
-        words = set().union(*split)
-        new = words.difference(self.known)
-        if len(self.known) + len(new) > MAX_WORDS:  # the words met first are the most common ones
+        if len(self.known) > MAX_WORDS:  # the words met first are the most common ones
             self.known = dict(islice(self.known.items(), MAX_WORDS // 2))
-            new = words.difference(self.known)
-        if new:
-            self._learn(new)
+        split = [self._split(t) for t in texts]
+        found = [list(map(self.known.get, words)) for words in split]
+        self._learn({w for words, ids in zip(split, found) if None in ids for w, i in zip(words, ids) if i is None})
         out = []
-        for text, words in zip(texts, split):
-            ids = list(map(self.known.__getitem__, words))
+        for text, words, ids in zip(texts, split, found):
             if None in ids:
-                ids = [self._whole(text)]
-            out.append(b"".join(ids))
+                ids = map(self.known.__getitem__, words)
+            try:
+                out.append(b"".join(ids))
+            except TypeError:  # an irregular word
+                out.append(self._whole(text))
         return out
 
     def _whole(self, text: str) -> bytes:
