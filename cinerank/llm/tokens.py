@@ -12,7 +12,7 @@ from itertools import islice
 
 import numpy as np
 
-MAX_WORDS = 800_000
+MAX_WORDS = 1_300_000
 IRREGULAR = False
 _encoders: dict[tuple[str, bool], WordEncoder] = {}
 
