@@ -16,21 +16,6 @@ def dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def dot_unrolled(a: Column, b: Column, length: int) -> Column:
-    """Dot product of two arrays of a known common ``length``, written out term by term.
-
-    Plain arithmetic stays inside whole-stage code generation, unlike the
-    higher-order functions of ``dot``; terms are added in the same order, so the
-    result is identical.
-    """
-    if length <= 0:
-        return F.lit(0.0)
-    out = a[0] * b[0]
-    for k in range(1, length):
-        out = out + a[k] * b[k]
-    return out
-
-
 def norm(a: Column) -> Column:
     """Euclidean length of an array."""
     return F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, v: acc + v * v))

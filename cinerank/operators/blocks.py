@@ -126,8 +126,17 @@ def similar_pairs_blocked(vectors: DataFrame, threshold: float = 0.6, block_rows
             .applyInPandas(score_cell, "mid bigint, rec_mid bigint, score double"))
 
 
+def similar_top_blocked(vectors: DataFrame, k: int = 20, threshold: float = 0.6) -> DataFrame:
+    """Per vector of ``vectors`` (id, vec), the ``k`` others with the highest cosine above ``threshold``:
+    (mid, rec_mid, score, rank), ties by smaller id.  Only each cell's best ``k`` leave its task."""
+    units = unit_vectors(vectors)
+    itself = units.select(F.col("id").alias("uid"), F.col("id").alias("mid"))
+    top = top_k_blocked(units, units, k, exclude=itself, min_score=threshold, max_score=1.0)
+    return top.select(F.col("uid").alias("mid"), F.col("mid").alias("rec_mid"), "score", F.col("rank").cast("int"))
+
+
 def _top_k_cell(users_part: pd.DataFrame, banned: pd.DataFrame, i_ids: np.ndarray, b: np.ndarray, k: int,
-                min_score: float) -> list[pd.DataFrame]:
+                min_score: float, max_score: float = np.inf) -> list[pd.DataFrame]:
     """Top-k of one block of users against item matrix ``b``, banned pairs masked; ties go to the smaller item id."""
     out = []
     if len(users_part) == 0 or len(i_ids) == 0:
@@ -144,7 +153,7 @@ def _top_k_cell(users_part: pd.DataFrame, banned: pd.DataFrame, i_ids: np.ndarra
     ban_r, ban_c = ban_r[ok], ban_c[ok]
     kk = min(k, len(i_ids))
     for s in range(0, len(a), _TILE_ROWS):
-        sims = a[s:s + _TILE_ROWS] @ bt
+        sims = np.minimum(a[s:s + _TILE_ROWS] @ bt, max_score)
         sel = (ban_r >= s) & (ban_r < s + _TILE_ROWS)
         sims[ban_r[sel] - s, ban_c[sel]] = -np.inf
         sims[~(sims > min_score)] = -np.inf
@@ -160,9 +169,10 @@ def _top_k_cell(users_part: pd.DataFrame, banned: pd.DataFrame, i_ids: np.ndarra
 
 
 def top_k_blocked(users: DataFrame, items: DataFrame, k: int = 20, exclude: DataFrame | None = None,
-                  min_score: float = 0.0, block_rows: int = DEFAULT_BLOCK_ROWS,
+                  min_score: float = 0.0, max_score: float = np.inf, block_rows: int = DEFAULT_BLOCK_ROWS,
                   n_users: int | None = None, n_items: int | None = None) -> DataFrame:
-    """Per user, the ``k`` items with the highest dot product above ``min_score``.
+    """Per user, the ``k`` items with the highest dot product above ``min_score``; products above
+    ``max_score`` count as that.
 
     ``users`` and ``items`` are (id, vec).  ``exclude`` holds (uid, mid) pairs that
     may not be recommended (e.g. already rated); each such pair lands in exactly
@@ -199,7 +209,7 @@ def top_k_blocked(users: DataFrame, items: DataFrame, k: int = 20, exclude: Data
         if len(rp) == 0:
             return _empty(cols)
         parts = _top_k_cell(lp[lp["ex_mid"].isna()], lp[lp["ex_mid"].notna()],
-                            rp["rid"].to_numpy(dtype=np.int64), _matrix(rp, "rvec"), k, min_score)
+                            rp["rid"].to_numpy(dtype=np.int64), _matrix(rp, "rvec"), k, min_score, max_score)
         return pd.concat(parts, ignore_index=True) if parts else _empty(cols)
 
     partial = (left.groupBy("bu", "bi").cogroup(right.groupBy("bu", "bi"))

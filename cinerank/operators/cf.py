@@ -6,13 +6,11 @@ Scoring works on plain factor tables (id, features) as well as on a fitted model
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.functions.vectors import as_doubles, dot, dot_unrolled
+from cinerank.functions.vectors import as_doubles, dot
 from cinerank.operators.blocks import top_k_blocked
 from cinerank.operators.lists import sorted_recs
 from cinerank.session import checkpoint_dir
@@ -49,31 +47,12 @@ def factor_tables(model: ALSModel) -> tuple[DataFrame, DataFrame]:
     return conv(model.userFactors), conv(model.itemFactors)
 
 
-def _factor_dot(user_factors: DataFrame, item_factors: DataFrame):
-    """Dot product of the joined ``_u`` and ``_i`` vectors.
-
-    A model's vectors share one length; when both tables agree on it (read from
-    one row of each) the product is unrolled into plain code-generated
-    arithmetic, otherwise the generic array form is used.
-    """
-    lengths = set()
-    for df in (user_factors, item_factors):
-        row = df.select(F.size("features").alias("n")).first()
-        if row is not None:
-            lengths.add(int(row["n"]))
-    if len(lengths) == 1:
-        n = lengths.pop()
-        same = (F.size("_u") == n) & (F.size("_i") == n)
-        return F.when(same, dot_unrolled(F.col("_u"), F.col("_i"), n)).otherwise(dot(F.col("_u"), F.col("_i")))
-    return dot(F.col("_u"), F.col("_i"))
-
-
 def predict_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
     """Dot-product predictions for (uid, mid) pairs; pairs with an untrained side drop out."""
     u = user_factors.select(F.col("id").alias("uid"), as_doubles(F.col("features")).alias("_u"))
     i = item_factors.select(F.col("id").alias("mid"), as_doubles(F.col("features")).alias("_i"))
     return (pairs.join(u, "uid").join(i, "mid")
-            .withColumn("prediction", _factor_dot(user_factors, item_factors)).drop("_u", "_i"))
+            .withColumn("prediction", dot(F.col("_u"), F.col("_i"))).drop("_u", "_i"))
 
 
 def predict_rated_pairs(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
@@ -89,25 +68,16 @@ def rmse(test: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> D
     return p.agg(F.sqrt(F.avg(err * err)).alias("rmse"), F.count(F.lit(1)).alias("rows"))
 
 
-def holdout_rmse(test: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
-    """(rmse, scored_rows, test_rows) in one pass: test rows are left-joined to the
-    factors, so rows with an untrained side are counted but not scored."""
-    u = user_factors.select(F.col("id").alias("uid"), as_doubles(F.col("features")).alias("_u"))
-    i = item_factors.select(F.col("id").alias("mid"), as_doubles(F.col("features")).alias("_i"))
-    p = (test.select("uid", "mid", "score").join(u, "uid", "left").join(i, "mid", "left")
-         .withColumn("prediction", _factor_dot(user_factors, item_factors)))
-    err = F.col("prediction") - F.col("score")
-    return p.agg(F.sqrt(F.avg(err * err)).alias("rmse"), F.count("prediction").alias("scored_rows"),
+def holdout_rmse(test: DataFrame, model: ALSModel) -> DataFrame:
+    """(rmse, scored_rows, test_rows) of a fitted model in one pass: rows with an untrained
+    side get no prediction, so they are counted but not scored."""
+    rows = test.select(F.col("uid").cast("int"), F.col("mid").cast("int"), F.col("score"))
+    p = model.copy().setColdStartStrategy("nan").transform(rows).withColumn(
+        "error", F.nanvl(F.col("prediction").cast("double"), F.lit(None)) - F.col("score"))
+    return p.agg(F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"), F.count("error").alias("scored_rows"),
                  F.count(F.lit(1)).alias("test_rows"))
 
 
-def split_ratings(ratings: DataFrame, weights: Sequence[float] = (0.8, 0.2),
-                  seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
-    """Row-level random holdout: (train, test).  Repeatable for a fixed seed and input."""
-    train, test = ratings.randomSplit(list(weights), seed)
-    return train, test
-
-
 def label_split(ratings: DataFrame, test_share: float = 0.2, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every rating with side 'train' or 'test', each row independently."""
     return ratings.withColumn("side", F.when(F.rand(seed) < test_share, "test").otherwise("train"))

@@ -66,17 +66,27 @@ def search_documents(films: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def run_data_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The load job for one delivery of catalogue, rating and tag files.
+    """Loads the delivery that stands in the line tables of a folder; see ``load_delivery``."""
+    t = Tables(spark, tables_dir)
+    return load_delivery(spark, t.film_lines, t.rating_lines, t.tag_lines)
+
+
+def run_file_load_job(spark: SparkSession, films_path: str, ratings_path: str, tags_path: str) -> DataFrame:
+    """Loads a delivery of text files, each path a file, a folder or a pattern; see ``load_delivery``."""
+    return load_delivery(spark, *[delimited.read_lines(spark, path) for path in (films_path, ratings_path, tags_path)])
+
+
+def load_delivery(spark: SparkSession, film_lines: DataFrame, rating_lines: DataFrame, tag_lines: DataFrame) -> DataFrame:
+    """Loads one delivery of catalogue, rating and tag lines (``line_no``, ``value``) into the store.
 
     Writes typed ``films``, ``ratings`` and ``tags`` snapshots (every valid line,
     repeats kept), a ``rejected_lines`` quarantine, and replaces the search
     corpus with one JSON document per mid, built from the latest valid line of
     each film and the tags delivered for it.  Returns the exported documents.
     """
-    t = Tables(spark, tables_dir)
     # each file is read and typed once; valid rows and the quarantine come from the same pass
     typed = {kind: delimited.typed_lines(lines, kind).persist(StorageLevel.MEMORY_AND_DISK)
-             for kind, lines in [("film", t.film_lines), ("rating", t.rating_lines), ("tag", t.tag_lines)]}
+             for kind, lines in [("film", film_lines), ("rating", rating_lines), ("tag", tag_lines)]}
     write_table(delimited.valid_rows(typed["film"], "film"), store_path(spark, "load/films"), sort_by=["mid"])
     write_table(delimited.valid_rows(typed["rating"], "rating").drop("line_no"), store_path(spark, "load/ratings"),
                 sort_by=["uid", "mid"])

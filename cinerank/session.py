@@ -31,12 +31,20 @@ def build_session(master: str = "local[*]", app_name: str = "cinerank", **conf:
     return builder.getOrCreate()
 
 
+def _local_folder(spark: SparkSession) -> str:
+    """A temporary folder, where all executors run on this machine; elsewhere each would see its own disk."""
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError(f"set spark.checkpoint.dir or {STORE_CONF} to a folder that all executors share")
+    return tempfile.mkdtemp(prefix="cinerank-ckpt-")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Only
-    when neither is set, as in a local test session, a fresh folder is created and
-    registered, so that ``DataFrame.checkpoint`` and ALS checkpointing work.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Where
+    neither is set, a local session gets a fresh folder, so that ``DataFrame.checkpoint``
+    and ALS checkpointing work; on a cluster that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,7 +52,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="cinerank-ckpt-")
+        configured = _local_folder(spark)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

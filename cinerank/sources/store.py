@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,20 +12,43 @@ from pyspark.sql import Window
 from cinerank.sources.tables import read_table
 
 
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Fill a new folder with ``write(folder)``, then put it in the place of ``path``.
+
+    Until the write is complete the old content stays readable, so a failed one loses nothing.  The
+    replaced folder is moved to ``_replaced`` beside it, for the storage's retention policy to remove.
+    """
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    run = uuid.uuid4().hex
+    new, old = f"{parent}/_incoming/{name}-{run}", f"{parent}/_replaced/{name}-{run}"
+    write(new)
+    as_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = as_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    replaced = fs.exists(as_path(path))
+    if replaced:
+        fs.mkdirs(as_path(old).getParent())
+        if not fs.rename(as_path(path), as_path(old)):
+            raise OSError(f"could not move {path} to {old}")
+    if not fs.rename(as_path(new), as_path(path)):
+        if replaced:
+            fs.rename(as_path(old), as_path(path))
+        raise OSError(f"could not move {new} to {path}")
+    spark.catalog.refreshByPath(path)
+
+
 def write_table(df: DataFrame, path: str, sort_by: Sequence[str] = (), fmt: str = "parquet",
                 partition_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path`` with a new snapshot of ``df``.
 
     ``sort_by`` clusters rows inside each file so that file min/max statistics let
     later lookups on those columns skip row groups; it sorts within partitions only,
-    so no extra shuffle is added.  Overwrite mode swaps the whole snapshot, leaving
-    no files of an earlier write behind.
+    so no extra shuffle is added.  The old snapshot is replaced once the new one is complete.
     """
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    writer = out.write.format(fmt).mode("overwrite")
+    writer = out.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    replace_folder(df.sparkSession, path, writer.save)
 
 
 def publish(spark: SparkSession, df: DataFrame, path: str, sort_by: Sequence[str] = (),
@@ -43,15 +67,15 @@ def export_documents(docs: DataFrame, path: str, id_col: str = "mid",
 
     When several rows share an id, the first one under ``order_by`` wins (any one
     when no order is given); documents are partitioned by id so a corpus loader
-    can route them by key.  The whole corpus is replaced in one overwrite.
+    can route them by key.  The whole corpus is replaced once the new one is complete.
     """
     if order_by:
         w = Window.partitionBy(id_col).orderBy(*order_by)
         docs = docs.withColumn("_doc_rank", F.row_number().over(w)).filter("_doc_rank = 1").drop("_doc_rank")
     else:
         docs = docs.dropDuplicates([id_col])
-    (docs.repartition(id_col).sortWithinPartitions(id_col)
-     .write.mode("overwrite").option("ignoreNullFields", "false").json(path))
+    writer = docs.repartition(id_col).sortWithinPartitions(id_col).write.option("ignoreNullFields", "false")
+    replace_folder(docs.sparkSession, path, writer.json)
 
 
 def read_documents(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -1,9 +1,12 @@
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from cinerank.plans import loading as ld
 from cinerank.plans import log_events as le
+from cinerank.session import store_path
 from cinerank.sources import delimited, messages
+from cinerank.sources.store import write_table
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -109,3 +112,37 @@ def test_raw_text_delivery(spark, tmp_path):
     assert [(r.mid, r.name, r.director, r.genres) for r in latest] == [(7, "Harbor Lights (restored)", "", "Drama")]
     bad = delimited.rejected_lines(lines, lines.limit(0), lines.limit(0)).collect()
     assert sorted(r.value for r in bad) == ["\r", " 12 ^Short^x^1^2^3\r"]
+
+
+def film_line(mid, name):
+    return f"{mid}^{name}^^98 minutes^May 2, 2003^2002^English^Drama^A. Lee^C. Diaz\n"
+
+
+def test_later_file_wins_whatever_its_size(spark, tmp_path):
+    # made-up deliveries: Spark reads the large one first
+    (tmp_path / "2018-01.txt").write_text(film_line(7, "old"))
+    (tmp_path / "2018-02.txt").write_text("".join(film_line(m, f"new {m}") for m in range(7, 3000)))
+    (tmp_path / "2018-03.txt").write_text(film_line(8, "newest"))
+    films = delimited.parse_film_lines(delimited.read_lines(spark, str(tmp_path)))
+    latest = {r.mid: r.name for r in delimited.latest_per_key(films, "mid", "line_no").filter("mid < 10").collect()}
+    assert latest == {7: "new 7", 8: "newest", 9: "new 9"}
+
+
+def test_delivery_loads_from_text_files(spark, tmp_path):
+    (tmp_path / "films.txt").write_text(film_line(7, "Harbor Lights") + film_line(7, "Harbor Lights II") + "short^line\n")
+    (tmp_path / "ratings.txt").write_text("1,7,4.5,1454284799\n1,7,x,1454284799\n")
+    (tmp_path / "tags.txt").write_text("1,7,slow burn,1454284799\n2,7,calm,1454284799\n")
+    docs = ld.run_file_load_job(spark, *[str(tmp_path / f"{x}.txt") for x in ("films", "ratings", "tags")]).collect()
+    assert [(r.mid, r.name, r.tags) for r in docs] == [(7, "Harbor Lights II", "calm|slow burn")]
+    assert spark.read.parquet(store_path(spark, "load/ratings")).count() == 1
+    assert spark.read.parquet(store_path(spark, "load/rejected_lines")).count() == 2
+
+
+def test_failed_write_keeps_the_old_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    write_table(spark.range(3), path)
+    with pytest.raises(PySparkException):
+        write_table(spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("stop"))).alias("id")), path)
+    assert spark.read.parquet(path).count() == 3
+    write_table(spark.range(5), path)
+    assert spark.read.parquet(path).count() == 5
