@@ -48,18 +48,31 @@ def slices(frames: Iterator[pd.DataFrame], max_chars: int = 4_000_000) -> Iterat
                 yield piece
 
 
+def first_by_hash(rows: DataFrame, group: str, n: int) -> DataFrame:
+    """Of ``rows`` (``doc_id``, ``group``) the ``n`` per group with the smallest hashed ids.
+
+    The hash range is cut into 65,536 slices.  Their counts tell in which slice a group's ``n``-th row
+    stands, so that only the rows up to there are ranked, however many the group has."""
+    hashed = stored(rows.select("doc_id", group, F.xxhash64("doc_id").alias("hash")), "hashed-ids")
+    hashed = hashed.withColumn("slice", F.shiftright("hash", 48))
+    before = Window.partitionBy(group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    needed = hashed.groupBy(group, "slice").agg(F.count("*").alias("n")).withColumn(
+        "before", F.coalesce(F.sum("n").over(before), F.lit(0))).filter(F.col("before") < n)
+    near = hashed.join(needed.select(group, "slice"), [group, "slice"], "left_semi")
+    place = F.row_number().over(Window.partitionBy(group).orderBy("hash", "doc_id"))
+    return near.withColumn("n", place).filter(F.col("n") <= n).select("doc_id", group)
+
+
 def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, per_label: int = 2000,
                     max_chars: int = 20_000) -> dict[int, list[str]]:
     """Training texts by the value (0 or 1) of ``label`` in ``labels`` (``doc_id``, ``label``).
 
     Per value at most ``per_label`` documents, those with the smallest hashed ids among texts of at most
     ``max_chars`` characters.  Rows with a null label or text aren't used."""
-    order = F.struct(F.xxhash64("doc_id").alias("order"), "doc_id").alias("pick")
     usable = docs.filter(F.length("text") <= max_chars).select("doc_id")
     known = labels.filter(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label")).join(
-        usable, "doc_id", "left_semi").select(order, "label")
-    first = known.withColumn("n", F.row_number().over(Window.partitionBy("label").orderBy("pick"))).filter(
-        F.col("n") <= per_label).select(F.col("pick.doc_id").alias("doc_id"), "label")
+        usable, "doc_id", "left_semi")
+    first = first_by_hash(known, "label", per_label)
     out: dict[int, list[str]] = {0: [], 1: []}
     for row in docs.select("doc_id", "text").join(F.broadcast(first), "doc_id").orderBy("doc_id").select(
             "label", "text").collect():

@@ -12,10 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.common import slices, texts_of
+from cinerank.llm.common import first_by_hash, slices, texts_of
 from cinerank.ship import ship_to_workers
 
 ORDER = 4
@@ -97,9 +97,7 @@ def train_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE)
     """Context trees from a sample of labelled documents: per ``lang``, the ``docs_per_language`` with the
     smallest hashed ids among those with a text of at most ``MAX_TRAINING_CHARS`` characters."""
     labelled = docs.filter(F.col("lang").isNotNull() & (F.length("text") <= MAX_TRAINING_CHARS) & (F.length("text") > 0))
-    chosen = labelled.select("lang", F.struct(F.xxhash64("doc_id").alias("h"), "doc_id").alias("pick"))
-    first = chosen.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("pick"))).filter(
-        F.col("n") <= docs_per_language).select(F.col("pick.doc_id").alias("doc_id"))
+    first = first_by_hash(labelled, "lang", docs_per_language).select("doc_id")
     texts: dict[str, list[str]] = {}
     for row in labelled.select("doc_id", "lang", "text").join(F.broadcast(first), "doc_id", "left_semi").select(
             "lang", "text").collect():
