@@ -51,10 +51,10 @@ def slices(frames: Iterator[pd.DataFrame], max_chars: int = 4_000_000) -> Iterat
 def first_by_hash(rows: DataFrame, group: str, n: int) -> DataFrame:
     """Of ``rows`` (``doc_id``, ``group``) the ``n`` per group with the smallest hashed ids.
 
-    The hash range is cut into 65,536 slices.  Their counts tell in which slice a group's ``n``-th row
+    The hash range is cut into 4,096 slices.  Their counts tell in which slice a group's ``n``-th row
     stands, so that only the rows up to there are ranked, however many the group has."""
     hashed = stored(rows.select("doc_id", group, F.xxhash64("doc_id").alias("hash")), "hashed-ids")
-    hashed = hashed.withColumn("slice", F.shiftright("hash", 48))
+    hashed = hashed.withColumn("slice", F.shiftright("hash", 52))
     before = Window.partitionBy(group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     needed = hashed.groupBy(group, "slice").agg(F.count("*").alias("n")).withColumn(
         "before", F.coalesce(F.sum("n").over(before), F.lit(0))).filter(F.col("before") < n)
