@@ -3,6 +3,9 @@
 An edit changes at most q of a passage's q-grams, so a region within k edits of a passage of n
 characters shares at least n - q + 1 - kq of them, all near one diagonal.  Shared q-grams are
 counted in overlapping bands of diagonals; regions with enough of them are aligned in that band.
+
+Passages of two lengths begin every few characters of an item.  The short ones find excerpts, since any
+excerpt of about 120 characters holds a whole one; the long ones also find text whose edits stand close together.
 """
 
 from __future__ import annotations
@@ -18,7 +21,8 @@ from cinerank.llm.common import slices, texts_of
 from cinerank.ship import ship_to_workers
 
 Q = 16
-PASSAGE_CHARS = 160
+PASSAGE_CHARS = (100, 160)
+STEP_CHARS = 20
 LEAST_CHARS = 40
 EDIT_SHARE = 0.05
 BLOCK_CHARS = 4_000_000
@@ -65,16 +69,19 @@ class PassageIndex:
     """Passages of benchmark items, findable by their q-grams."""
 
     def __init__(self, items: list[tuple[int, str]], edit_share: float = EDIT_SHARE):
-        self.items, self.codes = [], []
+        self.items, self.codes, spans = [], [], []
         for item, text in items:
             codes = normalise(text)
             if len(codes) >= LEAST_CHARS:
-                starts = {*range(0, max(1, len(codes) - PASSAGE_CHARS), PASSAGE_CHARS), max(0, len(codes) - PASSAGE_CHARS)}
-                for s in sorted(starts):
-                    self.items.append(item)
-                    self.codes.append(codes[s:s + PASSAGE_CHARS])
-        self.edits = np.array([int(len(c) * edit_share) for c in self.codes], np.int64)
-        self.least = np.array([len(c) - Q + 1 for c in self.codes], np.int64) - Q * self.edits
+                sizes = {min(size, len(codes)) for size in PASSAGE_CHARS}
+                spans += sorted((len(self.items), s, size) for size in sizes
+                                for s in {*range(0, len(codes) - size, STEP_CHARS), len(codes) - size})
+                self.items.append(item)
+                self.codes.append(codes)
+        of, self.start, self.size = np.array(spans, np.int64).reshape(-1, 3).T
+        self.passages = np.searchsorted(of, np.arange(len(self.items) + 1))
+        self.edits = (self.size * edit_share).astype(np.int64)
+        self.least = np.maximum(1, self.size - Q + 1 - Q * self.edits)
         grams = [qgrams(c) for c in self.codes]
         keys = np.concatenate([*grams, np.empty(0, np.uint64)])
         order = np.argsort(keys, kind="stable")
@@ -93,19 +100,28 @@ class PassageIndex:
             return set()
         where = np.repeat(at, count)
         hit = np.repeat(first - np.append(0, np.cumsum(count)[:-1]), count) + np.arange(count.sum())
-        owner, diagonal = self.owner[hit], where - self.place[hit]
-        found: set[int] = set()
-        for p in np.flatnonzero(np.bincount(owner, minlength=len(self.least)) >= np.maximum(1, self.least)):
-            if self.items[p] in found:
-                continue
-            lines, n = np.unique(diagonal[owner == p], return_counts=True)
-            total, band = np.append(0, np.cumsum(n)), int(self.edits[p])
+        order = np.lexsort((self.place[hit], self.owner[hit]))
+        owner, place, where = self.owner[hit][order], self.place[hit][order], where[order]
+        shared, begin = np.unique(owner, return_index=True)
+        return {self.items[i] for i, a, b in zip(shared, begin, np.append(begin[1:], len(owner)))
+                if self._holds(codes, i, place[a:b], where[a:b] - place[a:b])}
+
+    def _holds(self, codes: np.ndarray, item: int, place: np.ndarray, diagonal: np.ndarray) -> bool:
+        """Whether a passage of the item stands in the text, from the places of shared q-grams in the item, in order,
+        and their diagonals."""
+        own = slice(self.passages[item], self.passages[item + 1])
+        first = np.searchsorted(place, self.start[own], "left")
+        last = np.searchsorted(place, self.start[own] + self.size[own] - Q, "right")
+        for k in np.flatnonzero(last - first >= self.least[own]):
+            p = own.start + k
+            start, band = self.start[p], int(self.edits[p])
+            lines, n = np.unique(diagonal[first[k]:last[k]], return_counts=True)
+            total = np.append(0, np.cumsum(n))
             shared = total[np.searchsorted(lines, lines + band, "right")] - total[:-1]  # bands begin on each diagonal
-            for d in lines[shared >= max(1, self.least[p])]:
-                if within(self.codes[p], codes, int(d), band):
-                    found.add(self.items[p])
-                    break
-        return found
+            passage = self.codes[item][start:start + self.size[p]]
+            if any(within(passage, codes, int(d + start), band) for d in lines[shared >= self.least[p]]):
+                return True
+        return False
 
 
 def contaminated_items(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
