@@ -2,7 +2,7 @@
 
 Patterns find candidates in every text.  The same candidate value is then counted over the whole
 corpus: a value that many owners have in different texts is a copied example, while one that a
-single owner or two have looks like a live credential.
+single owner or two have, or that stands in copies of one text only, looks like a live credential.
 """
 
 from __future__ import annotations
@@ -72,15 +72,16 @@ def scan_secrets(docs: DataFrame, max_owners: int = MAX_OWNERS) -> DataFrame:
     """Secrets of every text, with each value judged by who else has it.
 
     Returns one row per row of ``docs``: ``doc_id``, ``base`` (all spans of the known formats),
-    ``added`` (opaque runs that at most ``max_owners`` owners have), and among all these ``n_live``
-    owner-specific and ``n_copied`` widely copied values.  A null text has no spans.
+    ``added`` (opaque runs that aren't widely copied), and among all these ``n_live`` owner-specific and
+    ``n_copied`` widely copied values: those that more than ``max_owners`` owners have, in more than one
+    text.  A null text has no spans.
     """
     found = stored(find_candidates(docs), "secret-candidates")
     spans = found.filter(F.size("base") + F.size("opaque") > 0).select(
         "doc_id", "work", F.explode(F.array_distinct(F.concat("base", "opaque"))).alias("span")).distinct()
     spread = stored(ownership(found), "secret-owners")
     judged = spans.withColumn("hash", F.col("span.hash")).join(spread, "hash")
-    own = F.col("owners") <= max_owners
+    own = (F.col("owners") <= max_owners) | (F.col("works") <= 1)
     verdicts = judged.groupBy("doc_id", "work").agg(
         F.collect_list(F.when(own & (F.col("span.kind") == OPAQUE[0]), F.col("span"))).alias("added"),
         F.count_if(own).alias("n_live"),
