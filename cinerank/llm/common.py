@@ -38,6 +38,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def ids_name_rows(docs: DataFrame) -> bool:
+    """Whether every row of ``docs`` has a doc_id of its own: none is null and none repeated."""
+    return docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty()
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row as ``doc_id``, in the order of the ids, null first.
+
+    The ids stand in ``given_id``.  Rows with the same id are spread at random over the tasks that sort."""
+    ordered = docs.withColumn("given_id", F.col("doc_id")).orderBy("given_id", F.rand(1))
+    return stored(ordered.withColumn("doc_id", F.monotonically_increasing_id()), "numbered-rows")
+
+
 def slices(frames: Iterator[pd.DataFrame], max_chars: int = 4_000_000) -> Iterator[pd.DataFrame]:
     """The rows of ``frames`` in order, in pieces of about ``max_chars`` characters of ``text`` at most
     (one longer text makes a piece of its own), so that working memory doesn't follow the batch size."""
