@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.common import slices, stored, texts_of
+from cinerank.llm.common import ids_name_rows, numbered, slices, stored, texts_of
 from cinerank.llm.graph import connected_components
 from cinerank.ship import ship_to_workers
 
@@ -121,6 +121,7 @@ def _member_bits(ids: DataFrame, bits: int = 24) -> np.ndarray:
 def similar_pairs(texts: DataFrame, pairs: DataFrame, words: int = WORDS, percent: int = PERCENT,
                   fragments: int = 4) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``, distinct ids of ``texts``) that are at least ``percent`` similar.
+    No id may stand in two rows of ``texts``.
 
     Each document's n-grams are dealt to fragments of the hash order; a pair's overlap is counted in
     each fragment and summed."""
@@ -163,11 +164,22 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     Two documents are linked if the Jaccard similarity of their sets of word n-grams is at least
     ``percent``.  Returns per row of ``docs``: ``doc_id``, ``n_shingles`` (size of its set) and
     ``component_id`` (the smallest doc_id it is linked with).  Texts without words, null among them,
-    are linked with nothing.  Rows that repeat a doc_id should be removed before; a null doc_id stays alone.
+    are linked with nothing.  Rows with a repeated or null doc_id count as documents of their own;
+    ``component_id`` is null if no linked row has an id.
     """
-    spark = docs.sparkSession
+    if ids_name_rows(docs):
+        return _groups_by_id(texts_of(docs), words, percent)
+    rows = numbered(texts_of(docs))
+    found = stored(_groups_by_id(texts_of(rows), words, percent).join(rows.select("doc_id", "given_id"), "doc_id"), "row-groups")
+    least = found.groupBy("component_id").agg(F.min("given_id").alias("least"))
+    return found.join(least, "component_id").select(
+        F.col("given_id").alias("doc_id"), "n_shingles", F.col("least").alias("component_id"))
+
+
+def _groups_by_id(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``similar_groups`` of rows that each have a doc_id of their own."""
+    spark = texts.sparkSession
     ship_to_workers(spark)
-    texts = texts_of(docs)
     kind = dict(texts.dtypes)["doc_id"]
     tables = spark.sparkContext.broadcast(spread_bits(texts, (2, FREQUENT), words))
 
@@ -181,7 +193,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     profiles = stored(texts.mapInPandas(
         profile, f"size long, digest binary, frequent double, bands array<long>, places array<long>, grams array<long>, doc_id {kind}"),
         "ngram-profiles")
-    some = profiles.filter("size > 0 and doc_id is not null")
+    some = profiles.filter("size > 0")
     same = stored(some.groupBy("digest").agg(F.min("doc_id").alias("first")), "equal-sets")
     one_each = some.join(same, (some["digest"] == same["digest"]) & (some["doc_id"] == same["first"]), "left_semi")
     one_each = stored(one_each.select("doc_id", "size", "frequent", "bands", "places", "grams"), "distinct-sets")
