@@ -87,7 +87,7 @@ def spread_bits(texts: DataFrame, least: tuple[int, ...], words: int = WORDS, bi
     return [t.ravel() for t in tables]
 
 
-def _marked(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
+def marked(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
     slot = grams >> np.uint64(64 - int(np.log2(len(table) * 8)))
     return (table[slot >> np.uint64(3)] >> (np.uint8(7) - (slot & np.uint64(7)).astype(np.uint8))) & 1 == 1
 
@@ -101,10 +101,10 @@ def _profile(grams: np.ndarray, shared: np.ndarray, frequent: np.ndarray, percen
     first = np.searchsorted(grams, edges)
     least = np.where(first < len(grams), grams[np.minimum(first, len(grams) - 1)], 0).astype(np.uint64)
     keys = (least.reshape(BANDS, BAND_ROWS) * _MIX[:BAND_ROWS]).sum(1, dtype=np.uint64) * _MIX[4] + np.arange(BANDS, dtype=np.uint64)
-    often = _marked(frequent, grams)
+    often = marked(frequent, grams)
     length = len(grams) - -(-percent * len(grams) // 100) + 1
     prefix = np.concatenate([grams[~often][:length], grams[often][:length]])[:length]
-    places = np.flatnonzero(_marked(shared, prefix))
+    places = np.flatnonzero(marked(shared, prefix))
     return xxh3_128_digest(grams.tobytes()), float(often.mean()), keys.view(np.int64), places, prefix[places].view(np.int64)
 
 

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import (contamination, exact_dedup, jaccard, language, licences, packing, quality, secrets, token_files,
-                          toxicity)
+from cinerank.llm import (contamination, exact_dedup, filter_audit, jaccard, language, licences, minhash, packing, quality,
+                          ranked_search, secrets, token_files, toxicity)
 from cinerank.llm.common import sample_labelled, scratch_path
 
 #: Rows of the documents that one exact group query returns, in DuckDB's dialect.
@@ -104,3 +104,18 @@ def run_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, held_out = documents(spark, tables_dir), fold(F.col("doc_id"), 5) == 0
     found = language.identify_languages(docs, language.train_languages(docs.filter(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def run_ranked_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see where its wording comes from."""
+    return ranked_search.search(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet"))
+
+
+def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents and the one that stays of each."""
+    return minhash.near_duplicates(documents(spark, tables_dir))
+
+
+def run_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document filter removes per source, in every order of the filters."""
+    return filter_audit.audit_filters(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet"))
