@@ -25,7 +25,7 @@ from cinerank.ship import ship_to_workers
 WORDS = 5
 PERCENT = 80
 FREQUENT = 8
-TABLE_BITS = 26
+TABLE_BITS = 27
 BANDS, BAND_ROWS = 8, 3
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63,
                  0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
@@ -199,10 +199,12 @@ def _groups_by_id(texts: DataFrame, words: int, percent: int) -> DataFrame:
     one_each = stored(one_each.select("doc_id", "size", "frequent", "bands", "places", "grams"), "distinct-sets")
 
     # the hub of a band is a member with few n-grams of its own, to which most others are similar
-    bands = one_each.select("doc_id", "frequent", F.explode("bands").alias("band"))
+    bands = one_each.select("doc_id", "size", "frequent", F.explode("bands").alias("band"))
     hubs = bands.groupBy("band").agg(
-        F.max_by("doc_id", F.struct("frequent", F.xxhash64("doc_id", "band"))).alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    near = stored(bands.join(hubs, "band").filter("hub != doc_id").select(
+        F.max_by(F.struct("doc_id", "size"), F.struct("frequent", F.xxhash64("doc_id", "band"))).alias("h"), F.count("*").alias("n")).filter(
+        "n > 1").select("band", F.col("h.doc_id").alias("hub"), F.col("h.size").alias("hub_size"))
+    close = F.least("size", "hub_size") * 100 >= F.greatest("size", "hub_size") * percent  # others can't be similar
+    near = stored(bands.join(hubs, "band").filter((F.col("hub") != F.col("doc_id")) & close).select(
         F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b")).distinct(), "near-pairs")
     links = stored(similar_pairs(texts, near, words, percent), "near-links")
     groups = connected_components(links)

@@ -7,7 +7,7 @@ Jaccard similarity for small and large sets alike.
 
 Documents that agree on a whole band of coordinates are candidates.  The most typical member of a band is
 compared with all others first, which joins most near copies.  What is left between groups is compared
-only where the sizes, and the n-grams that no other candidate has, leave room for a link.
+only where two documents share a rare n-gram, or their sizes and frequent n-grams leave room for a link.
 All links are confirmed on the full sets.
 """
 
@@ -27,7 +27,8 @@ from cinerank.ship import ship_to_workers
 
 WORDS = 4
 PERCENT = 80
-BANDS, BAND_ROWS = 25, 4
+BANDS, BAND_ROWS = 18, 3
+FREQUENT = 64
 SIZE_STEP = 1.04
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
@@ -63,7 +64,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     """Groups documents that are linked by a chain of near duplicates.
 
     Two documents are linked if the Jaccard similarity of their sets of word n-grams is at least ``percent``.  At
-    80 %, two in a million links have no band in common and are missed.  Returns per row of ``docs``: ``doc_id``,
+    80 %, three in a million links have no band in common and are missed.  Returns per row of ``docs``: ``doc_id``,
     ``n_shingles`` (size of its set), ``component_id`` (the smallest doc_id it is linked with) and ``kept``, whether that is itself.
 
     A text with fewer words is one n-gram; one without words, or null, is linked with nothing.  Rows with a repeated
@@ -123,32 +124,50 @@ def _groups_by_id(texts: DataFrame, words: int, percent: int) -> DataFrame:
 def _open_pairs(texts: DataFrame, grouped: DataFrame, tried: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs (``a``, ``b``) of members of one band but different parts that may still be similar.
 
-    n-grams that no other member of an open band has can't be part of an overlap.  With those left, a document can only
-    be similar to sets up to a certain size (``reach``).  Members outside a band's largest part look
+    Members of open bands, those with several parts, have rare and frequent n-grams.  A similar pair either shares a
+    rare one, of which few documents need be compared, or has its whole overlap among the frequent ones.  With so many of them
+    a document can only be similar to sets up to a certain size (``reach``).  Members outside a band's largest part look
     for partners of the sizes that are left, by steps of size, so that hot bands aren't compared pair by pair."""
     counts = grouped.groupBy("band", "part").agg(F.count("*").alias("n"))
     main = counts.groupBy("band").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts")).filter("parts > 1")
-    open_members = stored(grouped.join(main, "band"), "open-members")
-    ids = stored(open_members.select("doc_id").distinct(), "open-documents")
+    members = stored(grouped.join(main, "band"), "open-members")
+    ids = stored(members.select("doc_id", "part", "size").distinct(), "open-documents")
     some = stored(texts.join(ids, "doc_id", "left_semi"), "open-texts")
-    shared = texts.sparkSession.sparkContext.broadcast(spread_bits(some, (2,), words)[0])
+    tables = texts.sparkSession.sparkContext.broadcast(spread_bits(some, (2, FREQUENT), words))
     kind = dict(texts.dtypes)["doc_id"]
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def part(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames):
-            yield frame[["doc_id"]].assign(common=[int(marked(shared.value, ngram_set(t, words)).sum()) for t in frame["text"]])
-
-    common = stored(some.mapInPandas(count, f"doc_id {kind}, common long"), "common-ngrams")
-    reach = F.floor(F.col("common") * (100 + percent) / percent) - F.col("size")
-    able = open_members.join(common, "doc_id").withColumn("reach", F.least(reach, F.floor(F.col("size") * 100 / percent))).filter(
-        F.col("reach") * 100 >= F.col("size") * percent)
+            rows = []
+            for doc_id, text in frame[["doc_id", "text"]].itertuples(index=False):
+                grams = ngram_set(text, words)
+                often, shared = marked(tables.value[1], grams), marked(tables.value[0], grams)
+                rare, frequent = grams[shared & ~often], int(often.sum())
+                # the rest of the rare ones can't make up an overlap alone
+                needed = max(1, -(-percent * len(grams) // 100) - frequent)
+                first = rare[:max(0, len(rare) - needed + 1)].view(np.int64)
+                rows.append((doc_id, frequent, first, frequent + len(rare) - np.arange(len(first))))
+            yield pd.DataFrame(rows, columns=["doc_id", "frequent", "rare", "room"])
+
+    parted = stored(some.mapInPandas(part, f"doc_id {kind}, frequent long, rare array<long>, room array<long>"), "parted-ngrams")
+    rare = stored(ids.join(parted, "doc_id").select("doc_id", "part", "size", F.explode(F.arrays_zip("rare", "room")).alias("g")).select(
+        "doc_id", "part", "size", F.col("g.rare").alias("gram"), F.col("g.room").alias("room")), "rare-ngrams")
+    # room: the largest overlap that begins with this n-gram
+    alike = (F.col("x.part") != F.col("y.part")) & (
+        F.least("x.room", "y.room") * (100 + percent) >= (F.col("x.size") + F.col("y.size")) * percent)
+    by_rare = rare.alias("x").join(rare.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.doc_id") < F.col("y.doc_id")) & alike)
+
+    reach = F.floor(F.col("frequent") * (100 + percent) / percent) - F.col("size")
+    able = members.join(parted.select("doc_id", "frequent"), "doc_id").withColumn(
+        "reach", F.least(reach, F.floor(F.col("size") * 100 / percent))).filter(F.col("reach") * 100 >= F.col("size") * percent)
 
     def step(size):
         return F.floor(F.log(size) / float(np.log(SIZE_STEP))).cast("int")
 
-    x = able.filter("part != main").withColumn("step", F.explode(F.sequence(step(F.ceil(F.col("size") * percent / 100)), step(F.col("reach"))))).alias("x")
+    steps = F.sequence(step(F.ceil(F.col("size") * percent / 100)), step(F.col("reach")))
+    x = able.filter("part != main").withColumn("step", F.explode(steps)).alias("x")
     y = able.withColumn("step", step(F.col("size"))).alias("y")
-    across = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.step") == F.col("y.step")) & (F.col("x.part") != F.col("y.part"))
-                    & (F.col("y.size") <= F.col("x.reach")) & (F.col("x.size") <= F.col("y.reach")))
-    return across.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct().join(
-        tried, ["a", "b"], "left_anti")
+    by_size = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.step") == F.col("y.step")) & (F.col("x.part") != F.col("y.part"))
+                     & (F.col("y.size") <= F.col("x.reach")) & (F.col("x.size") <= F.col("y.reach")))
+    pair = [F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")]
+    return by_rare.select(*pair).union(by_size.select(*pair)).distinct().join(tried, ["a", "b"], "left_anti")
