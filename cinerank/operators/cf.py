@@ -6,6 +6,10 @@ Scoring works on plain factor tables (id, features) as well as on a fitted model
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +18,7 @@ from cinerank.functions.vectors import as_doubles, dot
 from cinerank.operators.blocks import top_k_blocked
 from cinerank.operators.lists import sorted_recs
 from cinerank.session import checkpoint_dir
+from cinerank.ship import ship_to_workers
 
 DEFAULT_SEED = 20170601
 
@@ -114,3 +119,41 @@ def recs_genre_coverage(user_recs: DataFrame, films: DataFrame) -> DataFrame:
     covered = flat.join(film_labels(films), "mid").groupBy("uid").agg(F.countDistinct("genres").alias("labels"))
     return sizes.join(covered, "uid", "left").select("uid", "films",
                                                      F.coalesce("labels", F.lit(0)).cast("bigint").alias("labels"))
+
+
+def _few_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The equations of each user, as many as there are unknowns at most.
+
+    A user's rows of (features, score) can be replaced by the triangle of their QR decomposition, which has the same sums of
+    squares.  So a user with any number of ratings sends few rows from each task."""
+    for frame in frames:
+        if not len(frame):
+            continue
+        width = len(frame["equation"].iat[0])
+        many = frame.groupby("uid")["uid"].transform("size").to_numpy() > width
+        yield frame[~many]
+        for uid, own in frame[many].groupby("uid"):
+            rows = np.linalg.qr(np.stack(own["equation"].to_numpy()), mode="r")
+            n = np.zeros(len(rows), np.int64)
+            n[0] = own["n"].sum()
+            yield pd.DataFrame({"uid": uid, "n": n, "equation": list(rows)})
+
+
+def fold_in_users(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame, reg: float = 0.01) -> DataFrame:
+    """Vectors (id, features array<double>) for users whom the model doesn't know, from their own ratings.
+
+    A user's vector x minimises the sum of (score - x.v)^2 over their n ratings of trained films with vector v,
+    repeats included, plus ``reg`` * n * |x|^2.  Users of ``user_factors`` and users without such a rating get none.
+    """
+    def solve(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        rows = np.stack(frame["equation"].to_numpy())
+        films, scores = rows[:, :-1], rows[:, -1]
+        penalty = reg * frame["n"].sum() * np.eye(films.shape[1])
+        return pd.DataFrame({"id": [key[0]], "features": [np.linalg.solve(films.T @ films + penalty, films.T @ scores)]})
+
+    ship_to_workers(ratings.sparkSession)
+    items = item_factors.select(F.col("id").alias("mid"), as_doubles(F.col("features")).alias("v"))
+    new = ratings.select("uid", "mid", "score").join(user_factors.select(F.col("id").alias("uid")), "uid", "left_anti")
+    equations = new.join(items, "mid").select("uid", F.lit(1).cast("long").alias("n"), F.concat("v", F.array("score")).alias("equation"))
+    schema = "uid long, n long, equation array<double>"
+    return equations.mapInPandas(_few_rows, schema).groupBy("uid").applyInPandas(solve, "id long, features array<double>")

@@ -176,3 +176,27 @@ def film_rating_drift(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
     prev = F.lag("avg").over(Window.partitionBy("mid").orderBy("yearmonth"))
     return (cells.withColumn("prev_avg", prev)
             .withColumn("change", F.col("avg") - F.col("prev_avg")))
+
+
+def user_taste_shift(films: DataFrame, ratings: DataFrame, labels: Sequence[str] = GENRE_LABELS) -> DataFrame:
+    """Per user, the labels whose share of the user's ratings changed most between the halves of their history.
+
+    (uid, rank, genres, first_share, second_share, change).  Ratings are ordered by time, then film; of an odd number the
+    second half has one more.  Users with one rating are left out.  Changes are ranked as exact fractions: both have the
+    denominator n1 * n2, so whole numerators are compared.
+    """
+    from pyspark.sql import Window
+
+    own = Window.partitionBy("uid")
+    placed = ratings.select(
+        "uid", "mid", F.row_number().over(own.orderBy("timestamp", "mid")).alias("place"), F.count(F.lit(1)).over(own).alias("n"))
+    first = F.col("place") <= F.floor(F.col("n") / 2)
+    per_film = placed.filter("n > 1").groupBy("uid", "mid").agg(
+        F.max("n").alias("n"), F.count_if(first).alias("a"), F.count_if(~first).alias("b"))
+    shares = per_film.join(film_labels(films, labels), "mid").groupBy("uid", "genres").agg(
+        F.floor(F.max("n") / 2).alias("n1"), F.ceil(F.max("n") / 2).alias("n2"), F.sum("a").alias("a"), F.sum("b").alias("b"))
+    size = F.abs(F.col("b") * F.col("n1") - F.col("a") * F.col("n2"))
+    return shares.select(
+        "uid", F.row_number().over(own.orderBy(size.desc(), "genres")).alias("rank"), "genres",
+        (F.col("a") / F.col("n1")).alias("first_share"), (F.col("b") / F.col("n2")).alias("second_share")).withColumn(
+        "change", F.col("second_share") - F.col("first_share"))

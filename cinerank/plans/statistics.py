@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import catalog, stats
 from cinerank.operators.lists import sorted_recs, top_k_per_key
+from cinerank.plans.sqlparts import LABELS_CTE
 from cinerank.session import store_path
 from cinerank.sources.store import publish
 from cinerank.sources.tables import Tables
@@ -343,3 +344,21 @@ TAG_TREND_SQL = f"""
 SELECT tag, {_MONTH_SQL} AS yearmonth, count(*) AS uses, count(DISTINCT mid) AS films
 FROM film_tags GROUP BY ALL
 """
+
+
+def run_user_taste_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, the genre labels whose share of the user's ratings changed most over time."""
+    t = Tables(spark, tables_dir)
+    return stats.user_taste_shift(t.films, t.film_ratings)
+
+
+USER_TASTE_SHIFT_SQL = f"""
+WITH {LABELS_CTE},
+r AS (SELECT uid, mid, row_number() OVER (PARTITION BY uid ORDER BY "timestamp", mid) AS place,
+             count(*) OVER (PARTITION BY uid) AS n FROM film_ratings),
+s AS (SELECT uid, genres, any_value(n // 2) AS n1, any_value(n - n // 2) AS n2,
+             count(*) FILTER (place <= n // 2) AS a, count(*) FILTER (place > n // 2) AS b
+      FROM r JOIN film_labels USING (mid) WHERE n > 1 GROUP BY uid, genres)
+SELECT uid, row_number() OVER (PARTITION BY uid ORDER BY abs(b * n1 - a * n2) DESC, genres)::INT AS rank, genres,
+       a / n1 AS first_share, b / n2 AS second_share, b / n2 - a / n1 AS change FROM s
+"""

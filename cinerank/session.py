@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -75,3 +76,8 @@ def store_root(spark: SparkSession) -> str:
 def store_path(spark: SparkSession, name: str) -> str:
     """Path of one named table in the store."""
     return f"{store_root(spark)}/{name}"
+
+
+def tables_home(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """Store folder ``name`` of what belongs to the tables of one folder, so that two folders never share it."""
+    return store_path(spark, f"{name}-{hashlib.sha1(tables_dir.rstrip('/').encode()).hexdigest()[:12]}")

@@ -1,54 +1,31 @@
-"""Publishing tables: snapshot overwrite, keyed JSON export, idempotent appends."""
+"""Publishing tables: versioned snapshots, keyed JSON export, idempotent appends."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from cinerank.sources.tables import read_table
-
-
-def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Fill a new folder with ``write(folder)``, then put it in the place of ``path``.
-
-    Until the write is complete the old content stays readable, so a failed one loses nothing.  The
-    replaced folder is moved to ``_replaced`` beside it, for the storage's retention policy to remove.
-    """
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    run = uuid.uuid4().hex
-    new, old = f"{parent}/_incoming/{name}-{run}", f"{parent}/_replaced/{name}-{run}"
-    write(new)
-    as_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs = as_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    replaced = fs.exists(as_path(path))
-    if replaced:
-        fs.mkdirs(as_path(old).getParent())
-        if not fs.rename(as_path(path), as_path(old)):
-            raise OSError(f"could not move {path} to {old}")
-    if not fs.rename(as_path(new), as_path(path)):
-        if replaced:
-            fs.rename(as_path(old), as_path(path))
-        raise OSError(f"could not move {new} to {path}")
-    spark.catalog.refreshByPath(path)
+from cinerank.sources.versions import current_version, write_version
 
 
 def write_table(df: DataFrame, path: str, sort_by: Sequence[str] = (), fmt: str = "parquet",
-                partition_by: Sequence[str] = ()) -> None:
-    """Replace the table at ``path`` with a new snapshot of ``df``.
+                partition_by: Sequence[str] = ()) -> str:
+    """Replace the table at ``path`` with a new snapshot of ``df``; returns the snapshot's own folder.
 
     ``sort_by`` clusters rows inside each file so that file min/max statistics let
     later lookups on those columns skip row groups; it sorts within partitions only,
-    so no extra shuffle is added.  The old snapshot is replaced once the new one is complete.
+    so no extra shuffle is added.  ``read_table`` finds the latest complete snapshot; results read from an
+    older one stay readable.
     """
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
     writer = out.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    replace_folder(df.sparkSession, path, writer.save)
+    return write_version(df.sparkSession, path, writer.save)
 
 
 def publish(spark: SparkSession, df: DataFrame, path: str, sort_by: Sequence[str] = (),
@@ -57,8 +34,8 @@ def publish(spark: SparkSession, df: DataFrame, path: str, sort_by: Sequence[str
 
     Reading back cuts the lineage, so the caller's result never recomputes the job.
     """
-    write_table(df, path, sort_by=sort_by)
-    return read_table(spark, path, schema if schema is not None else df.schema)
+    snapshot = write_table(df, path, sort_by=sort_by)
+    return read_table(spark, snapshot, schema if schema is not None else df.schema)
 
 
 def export_documents(docs: DataFrame, path: str, id_col: str = "mid",
@@ -75,9 +52,9 @@ def export_documents(docs: DataFrame, path: str, id_col: str = "mid",
     else:
         docs = docs.dropDuplicates([id_col])
     writer = docs.repartition(id_col).sortWithinPartitions(id_col).write.option("ignoreNullFields", "false")
-    replace_folder(docs.sparkSession, path, writer.json)
+    write_version(docs.sparkSession, path, writer.json)
 
 
 def read_documents(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read an exported JSON corpus under its declared schema."""
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).json(current_version(spark, path) or path)

@@ -6,7 +6,8 @@ from cinerank.plans import loading as ld
 from cinerank.plans import log_events as le
 from cinerank.session import store_path
 from cinerank.sources import delimited, messages
-from cinerank.sources.store import write_table
+from cinerank.sources.store import publish, write_table
+from cinerank.sources.tables import read_table
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -134,8 +135,8 @@ def test_delivery_loads_from_text_files(spark, tmp_path):
     (tmp_path / "tags.txt").write_text("1,7,slow burn,1454284799\n2,7,calm,1454284799\n")
     docs = ld.run_file_load_job(spark, *[str(tmp_path / f"{x}.txt") for x in ("films", "ratings", "tags")]).collect()
     assert [(r.mid, r.name, r.tags) for r in docs] == [(7, "Harbor Lights II", "calm|slow burn")]
-    assert spark.read.parquet(store_path(spark, "load/ratings")).count() == 1
-    assert spark.read.parquet(store_path(spark, "load/rejected_lines")).count() == 2
+    assert read_table(spark, store_path(spark, "load/ratings")).count() == 1
+    assert read_table(spark, store_path(spark, "load/rejected_lines")).count() == 2
 
 
 def test_failed_write_keeps_the_old_table(spark, tmp_path):
@@ -143,6 +144,14 @@ def test_failed_write_keeps_the_old_table(spark, tmp_path):
     write_table(spark.range(3), path)
     with pytest.raises(PySparkException):
         write_table(spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("stop"))).alias("id")), path)
-    assert spark.read.parquet(path).count() == 3
+    assert read_table(spark, path).count() == 3
     write_table(spark.range(5), path)
-    assert spark.read.parquet(path).count() == 5
+    assert read_table(spark, path).count() == 5
+
+
+def test_a_result_read_late_survives_the_next_snapshot(spark, tmp_path):
+    path = str(tmp_path / "t")
+    first = publish(spark, spark.range(3), path)
+    publish(spark, spark.range(5), path)
+    assert first.count() == 3
+    assert read_table(spark, path).count() == 5
