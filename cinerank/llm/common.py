@@ -43,11 +43,11 @@ def ids_name_rows(docs: DataFrame) -> bool:
     return docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty()
 
 
-def numbered(docs: DataFrame) -> DataFrame:
+def numbered(docs: DataFrame, given: str = "given_id") -> DataFrame:
     """``docs`` with a number of its own for each row as ``doc_id``, in the order of the ids, null first.
 
-    The ids stand in ``given_id``.  Rows with the same id are spread at random over the tasks that sort."""
-    ordered = docs.withColumn("given_id", F.col("doc_id")).orderBy("given_id", F.rand(1))
+    The ids stand in column ``given``, which ``docs`` may not have yet.  Rows with the same id are spread at random over the tasks that sort."""
+    ordered = docs.withColumn(given, F.col("doc_id")).orderBy(given, F.rand(1))
     return stored(ordered.withColumn("doc_id", F.monotonically_increasing_id()), "numbered-rows")
 
 

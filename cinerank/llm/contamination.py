@@ -10,6 +10,7 @@ excerpt of about 120 characters holds a whole one; the long ones also find text
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -65,6 +66,25 @@ def within(passage: np.ndarray, text: np.ndarray, diagonal: int, edits: int) ->
     return True
 
 
+class ShortItems:
+    """Benchmark items too short for q-grams, found as they are between characters other than letters and digits."""
+
+    def __init__(self, items: list[tuple[int, str]]):
+        self.by_word: dict[str, list[tuple[re.Pattern, int]]] = {}
+        for item, text in items:
+            whole = " ".join(text.lower().split())
+            words = re.findall(r"\w+", whole)
+            if words and len(whole) < LEAST_CHARS:
+                self.by_word.setdefault(max(words, key=len), []).append((re.compile(rf"(?<!\w){re.escape(whole)}(?!\w)"), item))
+
+    def find(self, text: str) -> set[int]:
+        if not self.by_word:
+            return set()
+        whole = " ".join(text.lower().split())
+        return {item for word in self.by_word.keys() & set(re.findall(r"\w+", whole)) for pattern, item in self.by_word[word]
+                if pattern.search(whole)}
+
+
 class PassageIndex:
     """Passages of benchmark items, findable by their q-grams."""
 
@@ -80,7 +100,8 @@ class PassageIndex:
                 self.codes.append(codes)
         of, self.start, self.size = np.array(spans, np.int64).reshape(-1, 3).T
         self.passages = np.searchsorted(of, np.arange(len(self.items) + 1))
-        self.edits = (self.size * edit_share).astype(np.int64)
+        # of short passages, as many as the lemma can bound
+        self.edits = np.minimum((self.size * edit_share).astype(np.int64), (self.size - Q) // Q)
         self.least = np.maximum(1, self.size - Q + 1 - Q * self.edits)
         grams = [qgrams(c) for c in self.codes]
         keys = np.concatenate([*grams, np.empty(0, np.uint64)])
@@ -129,7 +150,8 @@ def contaminated_items(docs: DataFrame, benchmark: DataFrame, edit_share: float
 
     ``benchmark`` has ``item_id`` and ``text``.  It is taken in blocks of a bounded number of
     characters, each compared with all documents.  Case and the amount of white space don't matter;
-    items under 40 characters and null texts match nothing.  Returns ``doc_id`` and ``item_id``.
+    items under 40 characters are found as exact copies between word ends.  Null texts and short items without a
+    letter or digit match nothing.  Returns ``doc_id`` and ``item_id``.
     """
     spark = docs.sparkSession
     ship_to_workers(spark)
@@ -152,12 +174,12 @@ def _against_block(docs: DataFrame, block: list, benchmark: DataFrame, edit_shar
     shared = docs.sparkSession.sparkContext.broadcast(block)
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = PassageIndex(shared.value, edit_share)
+        index, short = PassageIndex(shared.value, edit_share), ShortItems(shared.value)
         for frame in slices(frames):
             hits = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
                 codes = normalise(text)
-                hits += [(doc_id, item) for item in sorted(index.find(codes, qgrams(codes)))]
+                hits += [(doc_id, item) for item in sorted(index.find(codes, qgrams(codes)) | short.find(text))]
             yield pd.DataFrame(hits, columns=["doc_id", "item_id"])
 
     kinds = {c: t for c, t in docs.dtypes + benchmark.dtypes if c in ("doc_id", "item_id")}
