@@ -29,6 +29,7 @@ WORDS = 4
 PERCENT = 80
 BANDS, BAND_ROWS = 18, 3
 FREQUENT = 64
+CELLS = 128
 SIZE_STEP = 1.04
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
@@ -146,11 +147,13 @@ def _open_pairs(texts: DataFrame, grouped: DataFrame, tried: DataFrame, words: i
                 # the rest of the rare ones can't make up an overlap alone
                 needed = max(1, -(-percent * len(grams) // 100) - frequent)
                 first = rare[:max(0, len(rare) - needed + 1)].view(np.int64)
-                rows.append((doc_id, frequent, first, frequent + len(rare) - np.arange(len(first))))
-            yield pd.DataFrame(rows, columns=["doc_id", "frequent", "rare", "room"])
+                cells = np.bincount((grams[shared] % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+                rows.append((doc_id, len(grams), frequent, first, frequent + len(rare) - np.arange(len(first)), cells))
+            yield pd.DataFrame(rows, columns=["doc_id", "size", "frequent", "rare", "room", "cells"])
 
-    parted = stored(some.mapInPandas(part, f"doc_id {kind}, frequent long, rare array<long>, room array<long>"), "parted-ngrams")
-    rare = stored(ids.join(parted, "doc_id").select("doc_id", "part", "size", F.explode(F.arrays_zip("rare", "room")).alias("g")).select(
+    parted = stored(some.mapInPandas(part, f"doc_id {kind}, size long, frequent long, rare array<long>, room array<long>, cells array<int>"),
+        "parted-ngrams")
+    rare = stored(ids.join(parted.select("doc_id", "rare", "room"), "doc_id").select("doc_id", "part", "size", F.explode(F.arrays_zip("rare", "room")).alias("g")).select(
         "doc_id", "part", "size", F.col("g.rare").alias("gram"), F.col("g.room").alias("room")), "rare-ngrams")
     # room: the largest overlap that begins with this n-gram
     alike = (F.col("x.part") != F.col("y.part")) & (
@@ -170,4 +173,11 @@ def _open_pairs(texts: DataFrame, grouped: DataFrame, tried: DataFrame, words: i
     by_size = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.step") == F.col("y.step")) & (F.col("x.part") != F.col("y.part"))
                      & (F.col("y.size") <= F.col("x.reach")) & (F.col("x.size") <= F.col("y.reach")))
     pair = [F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")]
-    return by_rare.select(*pair).union(by_size.select(*pair)).distinct().join(tried, ["a", "b"], "left_anti")
+    pairs = stored(by_rare.select(*pair).union(by_size.select(*pair)).distinct().join(tried, ["a", "b"], "left_anti"), "possible-pairs")
+
+    # an overlap has no more n-grams in any cell of the hash range than either document
+    one = parted.select(F.col("doc_id").alias("a"), F.col("size").alias("size_a"), F.col("cells").alias("cells_a"))
+    other = parted.select(F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("cells").alias("cells_b"))
+    most = F.aggregate(F.zip_with("cells_a", "cells_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
+    return pairs.join(one, "a").join(other, "b").filter(
+        most * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent).select("a", "b")
