@@ -43,6 +43,16 @@ def block_count(n_rows: int, block_rows: int, at_least: int = 1) -> int:
     return max(1, min(max(math.ceil(n_rows / block_rows), at_least), max(n_rows, 1)))
 
 
+def block_grid(n_users: int, n_items: int, block_rows: int, cells: int) -> tuple[int, int]:
+    """Numbers of user and item blocks, with at least ``cells`` pairs of blocks where the rows allow it.
+
+    Each further block of one side copies all rows of the other, so the larger side is the one cut more finely."""
+    nu, ni = block_count(n_users, block_rows), block_count(n_items, block_rows)
+    if n_items <= n_users:
+        return block_count(n_users, block_rows, math.ceil(cells / ni)), ni
+    return nu, block_count(n_items, block_rows, math.ceil(cells / nu))
+
+
 def _parallelism(df: DataFrame) -> int:
     return max(1, df.sparkSession.sparkContext.defaultParallelism)
 
@@ -187,9 +197,7 @@ def top_k_blocked(users: DataFrame, items: DataFrame, k: int = 20, exclude: Data
         n_users = users.count()
     if n_items is None:
         n_items = items.count()
-    # users are split at least once per core: it adds cells without replicating users
-    nu = block_count(n_users, block_rows, _parallelism(users))
-    ni = block_count(n_items, block_rows)
+    nu, ni = block_grid(n_users, n_items, block_rows, _parallelism(users))
     cols = {"uid": "int64", "mid": "int64", "score": "float64"}
     schema = "uid bigint, mid bigint, score double"
     u = users.withColumn("bu", _block_of(nu))

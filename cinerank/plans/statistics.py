@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import catalog, stats
 from cinerank.operators.lists import sorted_recs, top_k_per_key
+from cinerank.operators.yardstick import rating_yardstick
 from cinerank.plans.sqlparts import LABELS_CTE
 from cinerank.session import store_path
 from cinerank.sources.store import publish
@@ -362,3 +363,19 @@ s AS (SELECT uid, genres, any_value(n // 2) AS n1, any_value(n - n // 2) AS n2,
 SELECT uid, row_number() OVER (PARTITION BY uid ORDER BY abs(b * n1 - a * n2) DESC, genres)::INT AS rank, genres,
        a / n1 AS first_share, b / n2 AS second_share, b / n2 - a / n1 AS change FROM s
 """
+
+
+def run_rating_yardstick_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly error of plain averages known beforehand, which a trained model must beat."""
+    return rating_yardstick(Tables(spark, tables_dir).film_ratings)
+
+
+RATING_YARDSTICK_SQL = f"""
+WITH earlier AS (SELECT *, avg(score) OVER (PARTITION BY mid ORDER BY "timestamp" RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS film,
+                        avg(score) OVER (PARTITION BY uid ORDER BY "timestamp" RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS "user",
+                        avg(score) OVER (ORDER BY "timestamp" RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS overall
+                 FROM film_ratings),
+errors AS (SELECT {_MONTH_SQL} AS yearmonth, score, unnest([{{'m': 'film', 'p': film}}, {{'m': 'user', 'p': "user"}}, {{'m': 'overall', 'p': overall}}]) AS x
+           FROM earlier WHERE film IS NOT NULL AND "user" IS NOT NULL)
+SELECT yearmonth, x.m AS method, count(*) AS judged, sqrt(avg(pow(x.p - score, 2))) AS rmse FROM errors GROUP BY ALL
+"""
