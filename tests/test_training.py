@@ -84,7 +84,7 @@ def test_als_similar_items_laws(spark, sf0001):
     for a, recs in lists.items():
         assert a not in recs
         for b, s in recs.items():
-            assert 0.6 < s <= 1 + 1e-9
+            assert 0.6 < s <= 1
             assert math.isclose(lists[b][a], s, rel_tol=1e-9)
 
 
