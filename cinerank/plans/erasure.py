@@ -17,6 +17,8 @@ from cinerank.sources.versions import current_version, write_version
 
 # Published lists with one row per user.
 USER_LISTS = ("user_recs", "explained_recs", "served_lists")
+# What jobs keep per user for the tables of one folder: its home in the store, and the table there.
+JOB_TABLES = (("also_liked", "likes"), ("explained_recs", "recs"), ("new_users", "lists"))
 
 
 def requested_users(requests: DataFrame) -> DataFrame:
@@ -54,8 +56,9 @@ def without_users(spark: SparkSession, path: str, users: DataFrame) -> None:
 
 def erase_from_lists(spark: SparkSession, tables_dir: str, users: DataFrame) -> None:
     """Takes ``users`` out of the published lists and of the factor model in use."""
-    for name in USER_LISTS:
-        without_users(spark, store_path(spark, name), users)
+    kept_by_jobs = [f"{tables_home(spark, home, tables_dir)}/{name}" for home, name in JOB_TABLES]
+    for path in [*(store_path(spark, name) for name in USER_LISTS), *kept_by_jobs]:
+        without_users(spark, path, users)
     path = store_path(spark, "new_film_users")
     if current_version(spark, path):
         films = read_table(spark, path)

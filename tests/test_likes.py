@@ -110,6 +110,7 @@ def test_new_films_are_placed_by_their_genres(spark, new_films):
 
 def test_erased_users_leave_all_tables_and_lists(spark, new_films):
     factors.run_user_top_recs(spark, new_films)
+    likes.run_explained_recs_job(spark, new_films)
     models.run_new_film_recommendation_job(spark, new_films)
     report = erasure.run_user_erasure_job(spark, new_films).collect()
     gone = {r.uid for r in report}
@@ -122,7 +123,9 @@ def test_erased_users_leave_all_tables_and_lists(spark, new_films):
         assert t.table(name).count() == rest.table(name).count() + sum(r[column] for r in report)
     assert t.app_log.count() == rest.app_log.count() + sum(r.log_lines for r in report)
     assert t.user_factors.count() == rest.user_factors.count() + sum(r.had_vector for r in report)
-    assert not read_table(spark, store_path(spark, "user_recs")).filter(F.col("uid").isin(gone)).count()
+    for path in (store_path(spark, "user_recs"), store_path(spark, "explained_recs"), f"{tables_home(spark, 'explained_recs', new_films)}/recs"):
+        rows = read_table(spark, path)
+        assert rows.count() and not rows.filter(F.col("uid").isin(gone)).count()
     shown = read_table(spark, store_path(spark, "new_film_users")).select(F.explode("users.uid").alias("uid"))
     assert shown.count() and not shown.filter(F.col("uid").isin(gone)).count()
     assert not models.stored_model(spark, new_films)[0].filter(F.col("id").isin(gone)).count()
