@@ -6,7 +6,8 @@ The 64-bit hash order of all n-grams is cut into fragments.
 2. Ordered by (frequent, hash), two similar documents share an n-gram among the first few of both.
    Groups of near copies are first joined through one member each, so that the join of these
    prefixes only has to find links between groups.
-3. The overlap of each candidate pair is counted fragment by fragment and summed per pair.
+3. The overlap of each candidate pair is counted fragment by fragment and summed per pair.  The first
+   fragment already rules out most pairs that aren't similar.
 """
 
 from __future__ import annotations
@@ -56,6 +57,17 @@ def required_overlap(a, b, percent: int = PERCENT):
     return -(-percent * (a + b) // (100 + percent))
 
 
+def packed(codes: np.ndarray) -> bytes:
+    """Sorted 32-bit numbers as the gaps between them, all first bytes before all second ones: where many numbers lie
+    close together the upper bytes are nearly all zero, and shuffle files compress them away."""
+    return np.diff(codes, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The numbers that ``packed`` was given."""
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().cumsum(dtype=np.uint32)
+
+
 def spread_bits(texts: DataFrame, least: tuple[int, ...], words: int = WORDS, bits: int = TABLE_BITS) -> list[np.ndarray]:
     """For each number in ``least``, a table of 2**bits bits by the upper bits of a hash: whether an n-gram
     there stands in so many documents.
@@ -69,10 +81,10 @@ def spread_bits(texts: DataFrame, least: tuple[int, ...], words: int = WORDS, bi
             codes = np.sort(np.concatenate([ngram_set(t, words) for t in frame["text"]]))
             ends = np.searchsorted(codes, np.arange(1, 1 << cuts, dtype=np.uint64) << np.uint64(64 - cuts))
             low = (codes >> np.uint64(32 - cuts)).astype(np.uint32)
-            yield pd.DataFrame({"fragment": range(1 << cuts), "grams": [x.tobytes() for x in np.split(low, ends)]})
+            yield pd.DataFrame({"fragment": range(1 << cuts), "grams": [packed(x) for x in np.split(low, ends)]})
 
     def count(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        low = np.sort(np.concatenate([np.frombuffer(x, np.uint32) for x in frame["grams"]]))
+        low = np.sort(np.concatenate([unpacked(x) for x in frame["grams"]]))
         marks = np.zeros((len(least), 1 << (bits - cuts)), bool)
         for row, n in zip(marks, least):
             often = low[n - 1:][low[n - 1:] == low[:max(0, len(low) - n + 1)]]
@@ -124,38 +136,48 @@ def similar_pairs(texts: DataFrame, pairs: DataFrame, words: int = WORDS, percen
     No id may stand in two rows of ``texts``.
 
     Each document's n-grams are dealt to fragments of the hash order; a pair's overlap is counted in
-    each fragment and summed."""
+    each fragment and summed.  Only pairs that can still be similar after the first fragment are counted in
+    the others.  Least is moved if few documents stand in ``a``."""
     spark = texts.sparkSession
-    marked = spark.sparkContext.broadcast(_member_bits(pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))))
-    bits = int(np.log2(len(marked.value))) + 5
+    sides = spark.sparkContext.broadcast([_member_bits(pairs.select(F.col(side).alias("doc_id"))) for side in ("a", "b")])
+    bits = int(np.log2(len(sides.value[0]))) + 5
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         edges = np.arange(1, fragments, dtype=np.uint64) * np.uint64((1 << 64) // fragments)
         for frame in frames:
             slot = frame["slot"].to_numpy(np.int64)
+            is_a, is_b = ((table[slot >> 5] >> (slot & 31)) & 1 == 1 for table in sides.value)
             rows = []
-            for doc_id, text in frame.loc[(marked.value[slot >> 5] >> (slot & 31)) & 1 == 1, ["doc_id", "text"]].itertuples(index=False):
+            for doc_id, text, on_a, on_b in frame[["doc_id", "text"]].assign(a=is_a, b=is_b)[is_a | is_b].itertuples(index=False):
                 grams = ngram_set(text, words)
-                rows += [(doc_id, k, len(grams), g.tobytes()) for k, g in enumerate(np.split(grams, np.searchsorted(grams, edges)))]
-            yield pd.DataFrame(rows, columns=["doc_id", "fragment", "size", "grams"])
+                rows += [(doc_id, on_a, on_b, k, len(grams), g.tobytes())
+                         for k, g in enumerate(np.split(grams, np.searchsorted(grams, edges)))]
+            yield pd.DataFrame(rows, columns=["doc_id", "is_a", "is_b", "fragment", "size", "grams"])
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             shared = [len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
                       for x, y in zip(frame["left"], frame["right"])]
-            yield frame[["a", "b", "sizes"]].assign(shared=shared)
+            rest = np.minimum(frame["size_a"] - frame["left"].str.len() // 8, frame["size_b"] - frame["right"].str.len() // 8)
+            yield frame[["a", "b"]].assign(sizes=frame["size_a"] + frame["size_b"], shared=shared, rest=rest)
 
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << bits)).alias("slot")
     kind = dict(texts.dtypes)["doc_id"]
     sets = stored(texts.select("doc_id", "text", slot).mapInPandas(
-        cut, f"doc_id {kind}, fragment int, size long, grams binary"), "ngram-fragments")
-    left = sets.select(F.col("doc_id").alias("a"), "fragment", F.col("size").alias("size_a"), F.col("grams").alias("left"))
-    right = sets.select(F.col("doc_id").alias("b"), "fragment", F.col("size").alias("size_b"), F.col("grams").alias("right"))
-    partial = pairs.select("a", "b").join(left, "a").join(right, ["b", "fragment"]).select(
-        "a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), "left", "right").mapInPandas(
-        count, f"a {kind}, b {kind}, sizes long, shared long")
-    return partial.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("sizes").alias("sizes")).filter(
-        F.lit(100 + percent) * F.col("shared") >= F.lit(percent) * F.col("sizes")).select("a", "b")
+        cut, f"doc_id {kind}, is_a boolean, is_b boolean, fragment int, size long, grams binary"), "ngram-fragments")
+    left = sets.filter("is_a").select(F.col("doc_id").alias("a"), "fragment", F.col("size").alias("size_a"), F.col("grams").alias("left"))
+    right = sets.filter("is_b").select(F.col("doc_id").alias("b"), "fragment", F.col("size").alias("size_b"), F.col("grams").alias("right"))
+
+    def overlaps(some: DataFrame, fragment: str) -> DataFrame:
+        return some.join(left.filter(fragment), "a").join(right.filter(fragment), ["b", "fragment"]).select(
+            "a", "b", "size_a", "size_b", "left", "right").mapInPandas(
+            count, f"a {kind}, b {kind}, sizes long, shared long, rest long")
+
+    enough = F.lit(100 + percent) * F.col("shared") >= F.lit(percent) * F.col("sizes")
+    possible = F.lit(100 + percent) * (F.col("shared") + F.col("rest")) >= F.lit(percent) * F.col("sizes")
+    first = stored(overlaps(pairs.select("a", "b"), "fragment = 0").filter(possible), "possible-overlaps")
+    return first.unionByName(overlaps(first.select("a", "b"), "fragment > 0")).groupBy("a", "b").agg(
+        F.sum("shared").alias("shared"), F.max("sizes").alias("sizes")).filter(enough).select("a", "b")
 
 
 def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -200,13 +222,20 @@ def _groups_by_id(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
     # the hub of a band is a member with few n-grams of its own, to which most others are similar
     bands = one_each.select("doc_id", "size", "frequent", F.explode("bands").alias("band"))
-    hubs = bands.groupBy("band").agg(
-        F.max_by(F.struct("doc_id", "size"), F.struct("frequent", F.xxhash64("doc_id", "band"))).alias("h"), F.count("*").alias("n")).filter(
-        "n > 1").select("band", F.col("h.doc_id").alias("hub"), F.col("h.size").alias("hub_size"))
+    rank = F.struct("frequent", F.xxhash64("doc_id"), "doc_id")
+    hubs = bands.groupBy("band").agg(F.max(rank).alias("rank"), F.max_by("size", rank).alias("hub_size"), F.count("*").alias("n")).filter(
+        "n > 1").select("band", F.col("rank.doc_id").alias("hub"), "hub_size", "rank")
     close = F.least("size", "hub_size") * 100 >= F.greatest("size", "hub_size") * percent  # others can't be similar
     near = stored(bands.join(hubs, "band").filter((F.col("hub") != F.col("doc_id")) & close).select(
-        F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b")).distinct(), "near-pairs")
-    links = stored(similar_pairs(texts, near, words, percent), "near-links")
+        F.col("hub").alias("a"), F.col("doc_id").alias("b"), "rank").distinct(), "near-pairs")
+    # most documents are linked through the highest of their hubs; the others are tried where that leaves them apart
+    first = stored(near.groupBy("b").agg(F.max("rank").alias("rank")).select(F.col("rank.doc_id").alias("a"), "b"), "first-pairs")
+    links = stored(similar_pairs(texts, first, words, percent), "first-links")
+    groups = connected_components(links)
+    x, y = (groups.select(F.col("node").alias(side), F.col("component").alias(f"part_{side}")) for side in ("a", "b"))
+    apart = near.select("a", "b").join(first, ["a", "b"], "left_anti").join(x, "a", "left").join(y, "b", "left").filter(
+        F.coalesce("part_a", "a") != F.coalesce("part_b", "b")).select("a", "b")
+    links = links.unionByName(stored(similar_pairs(texts, stored(apart, "apart-pairs"), words, percent), "near-links"))
     groups = connected_components(links)
 
     postings = stored(one_each.join(groups, F.col("doc_id") == F.col("node"), "left").select(
