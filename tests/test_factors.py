@@ -82,3 +82,24 @@ def test_approx_pairs_recall(spark, sf001):
     got = {(r.mid, r.rec_mid) for r in approx}
     assert len(got) == len(approx)
     assert got <= exact and len(got) >= 0.9 * len(exact)
+
+
+def test_partial_lists_stay_few_for_a_large_catalogue():
+    from cinerank.operators.blocks import DEFAULT_BLOCK_ROWS, block_grid
+
+    users, items = 2_000_000, 400_000
+    nu, ni = block_grid(users, items, DEFAULT_BLOCK_ROWS, 12)
+    # each user's vector and partial list is written once per item block, each film's vector once per user block
+    assert ni <= 4 and nu * items <= 4 * users
+
+
+def test_an_owner_of_several_vectors_shares_exclusions(spark):
+    from cinerank.operators.blocks import top_k_blocked
+
+    items = spark.createDataFrame([(i, [1.0, i / 10]) for i in range(1, 7)], "id bigint, vec array<double>")
+    asked = spark.createDataFrame([(1, 5, [1.0, 1.0]), (1, 6, [1.0, 0.0]), (2, 5, [1.0, 1.0])], "owner bigint, id bigint, vec array<double>")
+    banned = spark.createDataFrame([(1, 4), (1, 1)], "uid bigint, mid bigint")
+    got = {}
+    for r in top_k_blocked(asked, items, 2, banned, block_rows=2, not_itself=True).orderBy("rank").collect():
+        got.setdefault((r.owner, r.uid), []).append(r.mid)
+    assert got == {(1, 5): [6, 3], (1, 6): [2, 3], (2, 5): [6, 4]}
