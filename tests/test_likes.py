@@ -144,3 +144,12 @@ def test_erased_users_leave_all_tables_and_lists(spark, new_films):
 def test_user_of_a_log_line(spark, line, uid):
     df = spark.createDataFrame([(line,)], "value string")
     assert df.select(erasure.log_line_user(F.col("value"))).first()[0] == uid
+
+
+def test_only_pairs_of_one_user_are_scored(spark):
+    from cinerank.operators.similarity import similar_of_users
+
+    items = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(1, 6)] + [(9, [2.0, -1.0])], "id bigint, features array<double>")
+    listed = spark.createDataFrame([(1, 1), (1, 2), (2, 3)], "uid bigint, mid bigint")
+    liked = spark.createDataFrame([(1, 2), (1, 9), (2, 4)], "uid bigint, mid bigint")
+    assert sorted((r.mid, r.rec_mid) for r in similar_of_users(listed, liked, items).collect()) == [(1, 2), (3, 4)]
