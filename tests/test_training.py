@@ -164,3 +164,10 @@ def test_chain_follows_the_log_with_learned_lists(spark, sf0001):
     for uid, recs in lists.items():
         assert len(recs) <= 20 and not any((uid, x.mid) in rated for x in recs)
         assert [x.score for x in recs] == sorted((x.score for x in recs), reverse=True)
+
+
+def test_raters_are_counted_without_an_error(spark):
+    from cinerank.plans import approx
+
+    ratings = spark.range(6000).selectExpr("id % 3000 AS uid", "7L AS mid").unionByName(spark.range(2).selectExpr("id AS uid", "8L AS mid"))
+    assert sorted(tuple(r) for r in approx.approx_raters_per_film(ratings).collect()) == [(7, 3000.0), (8, 2.0)]
