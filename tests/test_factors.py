@@ -103,3 +103,17 @@ def test_an_owner_of_several_vectors_shares_exclusions(spark):
     for r in top_k_blocked(asked, items, 2, banned, block_rows=2, not_itself=True).orderBy("rank").collect():
         got.setdefault((r.owner, r.uid), []).append(r.mid)
     assert got == {(1, 5): [6, 3], (1, 6): [2, 3], (2, 5): [6, 4]}
+
+
+def test_lists_are_made_without_shuffling_pairs(spark, sf0001):
+    from cinerank.operators.blocks import similar_lists_blocked
+    from cinerank.sources.tables import Tables
+
+    vectors = clean_vectors(Tables(spark, sf0001).item_factors)
+    lists = similar_lists_blocked(vectors, 0.3, list_rows=7)
+    pairs = {(r.mid, r.rec_mid): r.score for r in similar_pairs_blocked(vectors, 0.3).collect()}
+    rows = lists.collect()
+    assert {(r.mid, x.mid): x.score for r in rows for x in r.recs} == pairs and pairs
+    assert all([x.mid for x in r.recs] == [x.mid for x in sorted(r.recs, key=lambda x: (-x.score, x.mid))] for r in rows)
+    plan = lists._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange") == 1
