@@ -117,3 +117,15 @@ def test_lists_are_made_without_shuffling_pairs(spark, sf0001):
     assert all([x.mid for x in r.recs] == [x.mid for x in sorted(r.recs, key=lambda x: (-x.score, x.mid))] for r in rows)
     plan = lists._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert plan.count("Exchange") == 1
+
+
+def test_whole_lists_leave_each_task(spark):
+    from cinerank.operators.blocks import top_k_blocked
+
+    users = spark.createDataFrame([(u, [1.0, u / 50]) for u in range(50)], "id bigint, vec array<double>")
+    items = spark.createDataFrame([(i, [i / 9, 1.0]) for i in range(9)], "id bigint, vec array<double>")
+    banned = spark.createDataFrame([(u, 8) for u in range(0, 50, 2)], "uid bigint, mid bigint")
+    top = top_k_blocked(users, items, 2, banned)
+    assert {(r.uid, r["rank"]): r.mid for r in top.collect()} == {(u, k): 8 - k + u % 2 for u in range(50) for k in (1, 2)}
+    plan = top._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange") == 1
