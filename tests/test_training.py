@@ -27,6 +27,25 @@ def test_als_recovers_planted_low_rank(spark, small_ratings):
     assert all(len(x.features) == 4 for x in items.collect())
 
 
+def test_finished_iterations_leave_the_disks(spark, small_ratings):
+    """The factors that were exchanged in earlier iterations don't stay until the fit ends."""
+    shuffles = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses()
+
+    def left(iterations: int) -> int:
+        before = {str(k) for k in _keys(shuffles)}
+        cf.train_als(small_ratings, rank=2, iterations=iterations)
+        return len({str(k) for k in _keys(shuffles)} - before)
+
+    assert left(12) < 12
+
+
+def _keys(scala_map) -> list:
+    found, it = [], scala_map.keysIterator()
+    while it.hasNext():
+        found.append(it.next())
+    return found
+
+
 def test_split_partitions_rows(spark, sf001):
     df = training.run_split_ratings(spark, sf001)
     n = df.count()
