@@ -25,6 +25,7 @@ from cinerank.ship import ship_to_workers
 
 DEFAULT_BLOCK_ROWS = 1 << 17
 TOP_BLOCK_ROWS = 1 << 18
+PAIR_BLOCK_ROWS = 1 << 19
 _TILE_ROWS = 256
 _TILE_COLUMNS = 4096
 _TOP_COLUMNS = 512
@@ -393,3 +394,73 @@ def top_k_blocked(users: DataFrame, items: DataFrame, k: int = 20, exclude: Data
     keys = [c for c in lists.columns if c != "recs"]
     return lists.select(*keys, F.posexplode("recs").alias("pos", "r")).select(
         *keys, F.col("r.mid").alias("mid"), F.col("r.score").alias("score"), (F.col("pos") + 1).alias("rank"))
+
+
+def _by_id(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(ids, kind="stable")
+    return ids[order], vectors[order]
+
+
+def _places(ids: np.ndarray, asked: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each id of ``asked`` its first place in the sorted ``ids`` and how often it stands there."""
+    asked = asked.to_numpy(zero_copy_only=False)
+    first = np.searchsorted(ids, asked)
+    return first, np.searchsorted(ids, asked, "right") - first
+
+
+def products_of_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame, block_rows: int = PAIR_BLOCK_ROWS) -> DataFrame:
+    """``pairs`` (uid, mid, others kept) with the dot product of their vectors in ``users`` and ``items`` (id, vec) as
+    ``prediction``; pairs without one of the vectors drop out.
+
+    Each task holds one block of users and one of items while their pairs pass by.  So vectors are sent once per
+    block of the other side, not once per pair, of which there are far more.
+    """
+    ship_to_workers(pairs.sparkSession)
+    nu, ni = block_count(users.count(), block_rows, _parallelism(pairs)), block_count(items.count(), block_rows)
+    names, kinds = pairs.columns, dict(pairs.dtypes)
+
+    def block(column: str, n_blocks: int):
+        return F.pmod(F.xxhash64(F.col(column).cast("bigint")), F.lit(n_blocks)).cast("int")
+
+    def every(n_blocks: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+
+    def dealt(rows: DataFrame, side: int, bu, bi) -> DataFrame:
+        return rows.withColumn("_bu", bu).withColumn("_bi", bi).select(
+            (F.col("_bu") * ni + F.col("_bi")).alias("_cell"), F.lit(side).alias("_side"), "_id", "_vec", *names)
+
+    def side_of(vectors: DataFrame) -> DataFrame:
+        return vectors.dropna().select(F.col("id").cast("bigint").alias("_id"), F.col("vec").alias("_vec"),
+                                       *[F.lit(None).cast(kinds[c]).alias(c) for c in names])
+
+    passing = pairs.dropna(subset=["uid", "mid"]).select(F.lit(0).cast("bigint").alias("_id"), F.array().cast("array<double>").alias("_vec"), *names)
+    cells = dealt(side_of(users), 0, block("_id", nu), every(ni)).unionByName(dealt(side_of(items), 1, every(nu), block("_id", ni))).unionByName(
+        dealt(passing, 2, block("uid", nu), block("mid", ni)))
+
+    def score_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, known = ([], []), None
+        for batch in batches:  # vectors come first
+            sides = batch.column("_side").to_numpy(zero_copy_only=False)
+            if sides.min() < 2:
+                own = batch.select(["_side", "_id", "_vec"]).rename_columns(["side", "id", "vec"]).filter(pa.array(sides < 2))
+                for side, arrays in _sides([own], "id").items():
+                    held[side].append(arrays)
+            rows = batch.filter(pa.array(sides == 2))
+            if not len(rows):
+                continue
+            if not held[0] or not held[1]:
+                return
+            if known is None:
+                known = [_by_id(*(np.concatenate(parts) for parts in zip(*side))) for side in held]
+            (u_ids, u), (i_ids, i) = known
+            (u_first, u_n), (i_first, i_n) = _places(u_ids, rows.column("uid")), _places(i_ids, rows.column("mid"))
+            # a repeated id gives a row for each of its vectors, as in a join
+            found = np.repeat(np.arange(len(rows)), u_n * i_n)
+            nth = np.arange(len(found)) - np.searchsorted(found, found)
+            score = _products(u, i, u_first[found] + nth // i_n[found], i_first[found] + nth % i_n[found])
+            rows = rows.select(names).take(pa.array(found))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(score)], [*names, "prediction"])
+
+    # each cell is a partition of its own
+    cells = cells.repartitionById(nu * ni, F.col("_cell")).sortWithinPartitions("_side").drop("_cell")
+    return cells.mapInArrow(score_cell, ", ".join(f"`{c}` {kinds[c]}" for c in names) + ", prediction double")

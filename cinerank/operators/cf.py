@@ -14,8 +14,8 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.functions.vectors import as_doubles, dot
-from cinerank.operators.blocks import top_lists_blocked
+from cinerank.functions.vectors import as_doubles
+from cinerank.operators.blocks import products_of_pairs, top_lists_blocked
 from cinerank.session import checkpoint_dir
 from cinerank.ship import ship_to_workers
 
@@ -52,11 +52,8 @@ def factor_tables(model: ALSModel) -> tuple[DataFrame, DataFrame]:
 
 
 def predict_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
-    """Dot-product predictions for (uid, mid) pairs; pairs with an untrained side drop out."""
-    u = user_factors.select(F.col("id").alias("uid"), as_doubles(F.col("features")).alias("_u"))
-    i = item_factors.select(F.col("id").alias("mid"), as_doubles(F.col("features")).alias("_i"))
-    return (pairs.join(u, "uid").join(i, "mid")
-            .withColumn("prediction", dot(F.col("_u"), F.col("_i"))).drop("_u", "_i"))
+    """Dot-product predictions for (uid, mid) pairs, other columns kept; pairs with an untrained side drop out."""
+    return products_of_pairs(pairs, vectors(user_factors), vectors(item_factors))
 
 
 def predict_rated_pairs(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:

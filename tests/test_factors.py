@@ -129,3 +129,26 @@ def test_whole_lists_leave_each_task(spark):
     assert {(r.uid, r["rank"]): r.mid for r in top.collect()} == {(u, k): 8 - k + u % 2 for u in range(50) for k in (1, 2)}
     plan = top._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert plan.count("Exchange") == 1
+
+
+def test_predictions_join_by_id_in_any_blocks(spark):
+    from cinerank.operators.blocks import products_of_pairs
+
+    users = spark.createDataFrame([(u, [float(u), 1.0]) for u in range(9)] + [(3, [0.5, 0.0])], "id bigint, vec array<double>")
+    items = spark.createDataFrame([(m, [1.0, float(m)]) for m in range(7)], "id bigint, vec array<double>")
+    rows = [(u, m, "x") for u in range(11) for m in range(9)] + [(1, 1, "again"), (None, 1, "null")]
+    pairs = spark.createDataFrame(rows, "uid bigint, mid bigint, note string")
+    want = sorted([(u, m, n, float(u + m)) for u, m, n in rows if u is not None and u < 9 and m < 7] + [(3, m, "x", 0.5) for m in range(7)])
+    for block_rows in (2, 100):
+        assert sorted(tuple(r) for r in products_of_pairs(pairs, users, items, block_rows).collect()) == want
+
+
+def test_vectors_are_not_sent_with_every_rating(spark):
+    """A hundred ratings a user: joined row by row, each would take its user's vector through a shuffle."""
+    from cinerank.operators import cf
+
+    side = spark.range(200).selectExpr("id", "array_repeat(cast(1 as float), 50) AS features")
+    ratings = spark.range(20000).selectExpr("id % 200 AS uid", "id div 200 AS mid")
+    plan = cf.predict_pairs(ratings, side, side)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+    assert cf.predict_pairs(ratings, side, side).count() == 20000
