@@ -106,14 +106,14 @@ def user_top_recs(ratings: DataFrame, films: DataFrame, user_factors: DataFrame,
 
 
 def recs_genre_coverage(user_recs: DataFrame, films: DataFrame) -> DataFrame:
-    """Per user: how many films its list holds and how many genre labels they cover."""
+    """Per user: how many films its list holds and how many genre labels they cover.
+
+    ``user_recs`` has one row per user and is read once, since making the lists is most of the work."""
     from cinerank.operators.stats import film_labels
 
-    flat = user_recs.select("uid", F.explode("recs").alias("r")).select("uid", F.col("r.mid").alias("mid"))
-    sizes = user_recs.select("uid", F.size("recs").cast("bigint").alias("films"))
-    covered = flat.join(film_labels(films), "mid").groupBy("uid").agg(F.countDistinct("genres").alias("labels"))
-    return sizes.join(covered, "uid", "left").select("uid", "films",
-                                                     F.coalesce("labels", F.lit(0)).cast("bigint").alias("labels"))
+    flat = user_recs.select("uid", F.size("recs").cast("bigint").alias("films"), F.explode_outer("recs.mid").alias("mid"))
+    return flat.join(film_labels(films), "mid", "left").groupBy("uid").agg(
+        F.max("films").alias("films"), F.countDistinct("genres").alias("labels"))
 
 
 def _few_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

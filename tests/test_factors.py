@@ -152,3 +152,16 @@ def test_vectors_are_not_sent_with_every_rating(spark):
     plan = cf.predict_pairs(ratings, side, side)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan
     assert cf.predict_pairs(ratings, side, side).count() == 20000
+
+
+def test_genre_coverage_makes_the_lists_once(spark):
+    from cinerank.operators import cf
+
+    side = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(1, 4)], "id bigint, features array<float>")
+    films = spark.createDataFrame([(1, "Drama|Comedy"), (2, "Drama"), (3, None)], "mid bigint, genres string")
+    ratings = spark.createDataFrame([(u, 1) for u in (1, 2)], "uid bigint, mid bigint")
+    coverage = cf.recs_genre_coverage(cf.user_top_recs(ratings, films, side, side), films)
+    assert sorted(tuple(r) for r in coverage.collect()) == [(1, 3, 2), (2, 3, 2)]
+    assert coverage._jdf.queryExecution().optimizedPlan().toString().count("FlatMapGroupsInArrow") == 1
+    unknown = spark.createDataFrame([(7, [])], "uid bigint, recs array<struct<mid:bigint,score:double>>")
+    assert [tuple(r) for r in cf.recs_genre_coverage(unknown, films).collect()] == [(7, 0, 0)]
